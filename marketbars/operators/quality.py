@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions import all_missing, any_missing, day_key, day_of, nan_to_null
 from marketbars.operators.cleaning import cast_measures, drop_empty_bars
-from marketbars.operators.reshape import grid_symbols, unpivot_quotes
+from marketbars.operators.reshape import grid_symbols
 from marketbars.schema import MEASURES, VENDOR_MEASURES, names, QUOTE_FEED
 
 FEED_COLUMNS = names(QUOTE_FEED)
@@ -184,20 +184,28 @@ def universe_audit(feed: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
 
 
-def grid_completeness(wide: DataFrame) -> DataFrame:
-    """Per download run: dates, symbols per row, empty and partly empty symbol cells."""
-    n_symbols = len(grid_symbols(wide.columns))
-    cells = unpivot_quotes(wide, id_cols=("run_id", "date"))
-    empty = all_missing(VENDOR_MEASURES)
-    partial = any_missing(VENDOR_MEASURES) & ~empty
-    per_row = cells.groupBy("run_id", "date").agg(
-        F.count_if(empty).alias("_missing"), F.count_if(partial).alias("_partial")
-    )
-    return per_row.groupBy("run_id").agg(
+def grid_completeness(wide: DataFrame, sep: str = "__") -> DataFrame:
+    """Per download run: dates, symbols per row, empty and partly empty symbol cells.
+
+    Cells are flagged with one expression per symbol inside each row and summed,
+    so rows are neither exploded into cells nor shuffled more than once.
+    """
+    codes = grid_symbols(wide.columns, sep)
+    present = set(wide.columns)
+
+    def cell(code: str) -> list[Column]:
+        return [F.col(f"`{m}{sep}{code}`") if f"{m}{sep}{code}" in present else F.lit(None).cast("double") for m in VENDOR_MEASURES]
+
+    def count(flags: list[Column]) -> Column:
+        return reduce(lambda a, b: a + b, [F.when(f, 1).otherwise(0) for f in flags], F.lit(0))
+
+    empty = [all_missing(cell(c)) for c in codes]
+    partial = [any_missing(cell(c)) & ~all_missing(cell(c)) for c in codes]
+    return wide.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("dates"),
-        F.lit(n_symbols).cast("int").alias("symbols"),
-        F.sum("_missing").alias("missing_cells"),
-        F.sum("_partial").alias("partial_cells"),
+        F.lit(len(codes)).cast("int").alias("symbols"),
+        F.sum(count(empty)).cast("bigint").alias("missing_cells"),
+        F.sum(count(partial)).cast("bigint").alias("partial_cells"),
     )
 
 

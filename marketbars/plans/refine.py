@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.operators.indicators import CHANGE_LAGS, EXTREME_FRAME, add_indicators, standardize
@@ -30,8 +30,11 @@ def _shift_day(day: str, days: int) -> str:
     return (dt.datetime.strptime(day, "%Y%m%d").date() + dt.timedelta(days=days)).strftime("%Y%m%d")
 
 
-def refine_since(raw: DataFrame, day: str, lookback_days: int = LOOKBACK_CALENDAR_DAYS) -> DataFrame:
-    """Refined rows with day_key >= `day`, equal to those of a full recompute.
+def refine_since(
+    raw: DataFrame, day: str, lookback_days: int = LOOKBACK_CALENDAR_DAYS, until: str | None = None
+) -> DataFrame:
+    """Refined rows with day_key >= `day` (and <= `until`, if given), equal to those
+    of a full recompute. Indicators only look back, so later bars are never read.
 
     The windows look back up to LOOKBACK_BARS rows, whatever their dates. The
     earlier bars come from two reads, both narrowed to (ticker, day_key, close):
@@ -44,6 +47,8 @@ def refine_since(raw: DataFrame, day: str, lookback_days: int = LOOKBACK_CALENDA
         raise ValueError(f"day must be yyyyMMdd, not {day!r}")
     cutoff = _shift_day(day, -lookback_days)
     new = raw.where(F.col("day_key") >= day)
+    if until is not None:
+        new = new.where(F.col("day_key") <= until)
     symbols = new.select("ticker").distinct()
 
     def narrow(df: DataFrame) -> DataFrame:
@@ -63,3 +68,27 @@ def refine_since(raw: DataFrame, day: str, lookback_days: int = LOOKBACK_CALENDA
     older = narrow(raw.where(F.col("day_key") < cutoff)).join(thin, "ticker", "left_semi")
     history = new.unionByName(recent).unionByName(older)
     return refine(history).where(F.col("day_key") >= day)
+
+
+def affected_until(raw: DataFrame, touched: DataFrame) -> str | None:
+    """Last day whose refined rows can change when the (ticker, day_key) bars in
+    `touched` are inserted or revised: each such bar moves the next LOOKBACK_BARS
+    bars of its symbol. None means "through the newest day".
+
+    Reads only the touched symbols' bars after their last touched day.
+    """
+    last = touched.groupBy("ticker").agg(F.max("day_key").alias("_last"))
+    later = (
+        raw.select("ticker", "day_key")
+        .join(last, "ticker")
+        .where(F.col("day_key") > F.col("_last"))
+        .withColumn("_n", F.row_number().over(Window.partitionBy("ticker").orderBy("day_key")))
+        .where(F.col("_n") <= LOOKBACK_BARS)
+        .groupBy("ticker")
+        .agg(F.count(F.lit(1)).alias("_later"), F.max("day_key").alias("_until"))
+    )
+    bound = last.join(later, "ticker", "left").agg(
+        F.count_if(F.coalesce(F.col("_later"), F.lit(0)) < LOOKBACK_BARS).alias("_open"),
+        F.max("_until").alias("_until"),
+    ).first()
+    return None if bound["_open"] > 0 else bound["_until"]

@@ -129,7 +129,9 @@ def run_quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every landed row; quarantined rows go to their own table, clean
     rows on to the raw table. Returns every row with its reasons."""
     ws = Workspace(spark, "quarantine")
-    checked = validate_rows(read_feed(spark, data_dir)).checkpoint(eager=True)
+    # Each consumer rescans the feed: a projection over the scan is cheaper than
+    # materialising a copy of the whole feed.
+    checked = validate_rows(read_feed(spark, data_dir))
     quarantine = checked.where("quarantined").withColumn("day_key", F.date_format(F.to_date("date"), "yyyyMMdd"))
     register_table(spark, ws.table("quarantine"), ws.path("quarantine"), quarantine.schema, ("day_key",))
     write_partitioned(quarantine, ws.path("quarantine"), ("day_key",))

@@ -72,3 +72,20 @@ def test_refine_plan_has_one_window_shuffle(spark):
     plan = refine(raw_frame(spark, raw_rows("PLAN3.VS", [1.0, 2.0])))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Window ") + plan.count("Window(") >= 1
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_refine_window_and_affected_days(spark):
+    from marketbars.plans.refine import affected_until
+
+    rows = raw_rows("DENS3.VS", [100.0 + i for i in range(200)]) + raw_rows("SHRT3.VS", [5.0] * 30)
+    raw = raw_frame(spark, rows)
+    keys = sorted(r[7] for r in rows if r[1] == "DENS3.VS")
+    touched = spark.createDataFrame([("DENS3.VS", keys[20])], "ticker string, day_key string")
+    until = affected_until(raw, touched)
+    assert until == keys[80]
+    full = refine(raw)
+    want = sorted(tuple(r) for r in full.where((F.col("day_key") >= keys[20]) & (F.col("day_key") <= until)).collect())
+    assert sorted(tuple(r) for r in refine_since(raw, keys[20], until=until).collect()) == want
+    # A touched symbol with fewer than 60 later bars leaves the window open.
+    late = spark.createDataFrame([("DENS3.VS", keys[190])], "ticker string, day_key string")
+    assert affected_until(raw, late) is None
