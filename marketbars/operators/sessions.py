@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions import day_key_int
+from marketbars.functions import day_key, day_key_int
 
 
 def latest_sessions(df: DataFrame, n: int = 1, day_col: str = "day_key") -> DataFrame:
@@ -34,3 +34,8 @@ def between_days(df: DataFrame, start: int, end: int, day_col: str = "day_key")
     partition filter, so only the range's directories are listed and read.
     """
     return df.where(day_in_range(start, end, day_col))
+
+
+def with_day_key(df: DataFrame, ts: str = "date", out: str = "day_key") -> DataFrame:
+    """Add `yyyyMMdd` text of the row's own calendar day (not the run date)."""
+    return df.withColumn(out, day_key(ts))

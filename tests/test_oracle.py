@@ -2,7 +2,7 @@
 
 import pytest
 
-from marketbars.plans import audits, audits_sql, reports, reports_sql, storage, storage_sql
+from marketbars.plans import audits, audits_sql, reports, reports_sql, steps, steps_sql, storage, storage_sql
 from tests.compare import diff_rows, duckdb_rows
 
 CASES = {
@@ -51,6 +51,25 @@ CASES = {
     "days_to_refresh": (audits.run_days_to_refresh, audits_sql.DAYS_TO_REFRESH_SQL),
 }
 
+STEPS = [
+    "quote_scan",
+    "drop_empty_bars",
+    "cast_measures",
+    "drop_adjusted_close",
+    "day_partition_key",
+    "rename_columns",
+    "day_order_key",
+    "price_range",
+    "pct_change_1",
+    "pct_change_30",
+    "pct_change_60",
+    "max_close_30",
+    "min_close_30",
+    "ingest",
+    "refine",
+]
+CASES.update({f"step_{k}": (getattr(steps, f"run_{k}"), getattr(steps_sql, f"{k.upper()}_SQL")) for k in STEPS})
+
 # Jobs that write and read back tables; run on the smallest scale only.
 STORED = {
     "load_raw_bars": (storage.run_load_raw_bars, reports_sql.RAW_BARS_SQL),
@@ -62,6 +81,12 @@ STORED = {
     "arrival_ledger": (storage.run_arrival_ledger, storage_sql.ARRIVAL_LEDGER_SQL),
     "quarantine_bad_rows": (storage.run_quarantine_bad_rows, audits_sql.QUARANTINE_BAD_ROWS_SQL),
 }
+STORED.update(
+    {
+        f"step_{k}": (getattr(steps, f"run_{k}"), getattr(steps_sql, f"{k.upper()}_SQL"))
+        for k in ("raw_sink", "raw_table", "catalog_scan", "partition_recovery", "refined_sink", "refined_table")
+    }
+)
 
 
 def _check(spark, data_dir, job, sql):

@@ -65,3 +65,11 @@ def test_compaction_keeps_rows_and_swaps_view(spark):
     cols = read_table(spark, refined_name).columns
     assert _rows(read_table(spark, view).select(*cols)) == _rows(read_table(spark, refined_name))
     assert read_table(spark, view).where(F.col("day_key") == "20260105").count() == 1
+
+
+def test_incremental_read_is_partition_pruned(spark):
+    ws = Workspace(spark, "test-prune-since")
+    name = store_raw_bars(spark, raw_frame(spark, raw_rows("ABCD3.VS", [1.0] * 10)), ws)
+    plan = refine_since(read_table(spark, name), "20260110")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day_key" in plan
+    assert "(day_key" in plan and ">= 20260110" in plan
