@@ -16,7 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.operators.events import arrival_paths, raw_arrivals
 from marketbars.schema import FILE_EVENTS
-from marketbars.streaming.common import file_stream, read_batch_outputs, run_batches, write_batch_output
+from marketbars.streaming.common import (
+    create_batch_output,
+    file_stream,
+    read_batch_outputs,
+    run_batches,
+    write_batch_output,
+)
 
 SEEN = T.StructType(
     [
@@ -42,6 +48,8 @@ def stream_new_files(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
+    create_batch_output(spark, path, SEEN)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = arrival_paths(batch).checkpoint(eager=True)
         write_batch_output(_earliest(raw_arrivals(decoded), "received_at", "event_id"), path, batch_id)

@@ -15,7 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.functions import day_key
 from marketbars.schema import QUOTE_FEED
-from marketbars.streaming.common import file_stream, read_batch_outputs, run_batches, write_batch_output
+from marketbars.streaming.common import (
+    create_batch_output,
+    file_stream,
+    read_batch_outputs,
+    run_batches,
+    write_batch_output,
+)
 
 LANDED = T.StructType(
     [
@@ -36,6 +42,8 @@ def reduce_landed(batch: DataFrame) -> DataFrame:
 def stream_landing_counts(
     spark: SparkSession, landing: str, path: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
+    create_batch_output(spark, path, LANDED)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_output(reduce_landed(batch), path, batch_id)
 
