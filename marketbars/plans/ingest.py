@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketbars.functions import day_key
+from marketbars.functions import day_key, day_of
 from marketbars.operators.cleaning import cast_measures, drop_adjusted_close, drop_empty_bars, latest_version
 from marketbars.operators.reshape import unpivot_quotes
 from marketbars.operators.sessions import latest_sessions
@@ -19,6 +20,18 @@ def clean_feed(feed: DataFrame) -> DataFrame:
     return feed.transform(cast_measures).transform(drop_empty_bars).withColumn("day_key", day_key("date"))
 
 
+def _latest_per_day(rows: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """One row per (ticker, calendar day), greatest in `order`, with its day key.
+
+    Grouped on the date value (a fixed-width key, cheap to hash and sort); the
+    `yyyyMMdd` text is formatted once per bar, after the reduction.
+    """
+    cols = [c for c in RAW_COLUMNS if c != "day_key"]
+    keyed = rows.select(*cols, *order, day_of("date").alias("_day"))
+    best = latest_version(keyed, keys=("ticker", "_day"), order=order)
+    return best.withColumn("day_key", F.date_format("_day", "yyyyMMdd")).select(*RAW_COLUMNS)
+
+
 def load_raw_bars(feed: DataFrame) -> DataFrame:
     """Raw bars from landed vendor rows.
 
@@ -26,10 +39,8 @@ def load_raw_bars(feed: DataFrame) -> DataFrame:
     greatest `source_file`, wins. Tickers are kept exactly as delivered, and no
     plausibility rule is applied here (see the quality reports for those).
     """
-    cleaned = clean_feed(feed).select(*RAW_COLUMNS, "fetched_at", "source_file")
-    return latest_version(cleaned, keys=("ticker", "day_key"), order=("fetched_at", "source_file")).select(
-        *RAW_COLUMNS
-    )
+    cleaned = feed.transform(cast_measures).transform(drop_empty_bars)
+    return _latest_per_day(cleaned, ("fetched_at", "source_file"))
 
 
 def grid_bars(wide: DataFrame, universe: DataFrame, sessions: int | None = 1) -> DataFrame:
@@ -43,10 +54,5 @@ def grid_bars(wide: DataFrame, universe: DataFrame, sessions: int | None = 1) ->
         wide = latest_sessions(wide, sessions, day_col="date")
     long = unpivot_quotes(wide)
     listed = in_universe(long, universe)
-    cleaned = (
-        listed.transform(cast_measures)
-        .transform(drop_empty_bars)
-        .transform(drop_adjusted_close)
-        .withColumn("day_key", day_key("date"))
-    )
-    return latest_version(cleaned, keys=("ticker", "day_key"), order=("run_id",)).select(*RAW_COLUMNS)
+    cleaned = listed.transform(cast_measures).transform(drop_empty_bars).transform(drop_adjusted_close)
+    return _latest_per_day(cleaned, ("run_id",))
