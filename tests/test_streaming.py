@@ -152,3 +152,26 @@ def test_new_raw_files_reported_once(spark):
     got = [(r.path, r.first_event_id, r.first_received_at) for r in new_raw_files(spark, ws.path("seen")).orderBy("path").collect()]
     assert got == [("s3://lake/raw/a.parquet", 1, t), ("s3://lake/raw/c.parquet", 3, t + dt.timedelta(hours=1))]
     assert spark.read.parquet(ws.path("errors")).count() == 1
+
+
+def test_replayed_batch_changes_nothing(spark):
+    from marketbars.sources.catalog import register_ledger, register_refined
+    from marketbars.streaming.refresh import refresh_batch, register_keyed_raw
+
+    ws = Workspace(spark, "test-replay")
+    files = _files()
+    tables = {k: ws.table(k) for k in ("raw", "refined", "ledger")}
+    paths = {k: ws.path(k) for k in ("raw", "refined", "ledger")}
+    register_keyed_raw(spark, tables["raw"], paths["raw"])
+    register_refined(spark, tables["refined"], paths["refined"], partition_by=("day_key",), if_not_exists=True)
+    register_ledger(spark, tables["ledger"], paths["ledger"])
+    names_ = list(files)
+    first = feed_frame(spark, [r for n in names_[:60] for r in files[n]])
+    second = feed_frame(spark, [r for n in names_[60:] for r in files[n]])
+    refresh_batch(spark, first, 0, tables, paths)
+    refresh_batch(spark, second, 1, tables, paths)
+    snapshot = [_rows(spark.table(t)) for t in tables.values()]
+    refresh_batch(spark, second, 1, tables, paths)
+    assert [_rows(spark.table(t)) for t in tables.values()] == snapshot
+    everything = feed_frame(spark, [r for rows in files.values() for r in rows])
+    assert _rows(spark.table(tables["refined"]).select(*names(REFINED_BARS))) == _rows(refine(load_raw_bars(everything)))
