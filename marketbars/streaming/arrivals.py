@@ -47,6 +47,7 @@ def stream_new_files(
     errors_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
     create_batch_output(spark, path, SEEN)
 
@@ -55,7 +56,9 @@ def stream_new_files(
         write_batch_output(_earliest(raw_arrivals(decoded), "received_at", "event_id"), path, batch_id)
         write_batch_output(decoded.where(F.col("status") == "error"), errors_path, batch_id)
 
-    return run_batches(file_stream(spark, landing, FILE_EVENTS, max_files_per_trigger), handle, checkpoint)
+    return run_batches(
+        file_stream(spark, landing, FILE_EVENTS, max_files_per_trigger), handle, checkpoint, available_now=available_now
+    )
 
 
 def new_raw_files(spark: SparkSession, path: str) -> DataFrame:

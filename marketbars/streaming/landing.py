@@ -40,14 +40,21 @@ def reduce_landed(batch: DataFrame) -> DataFrame:
 
 
 def stream_landing_counts(
-    spark: SparkSession, landing: str, path: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    landing: str,
+    path: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
     create_batch_output(spark, path, LANDED)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_output(reduce_landed(batch), path, batch_id)
 
-    return run_batches(file_stream(spark, landing, QUOTE_FEED, max_files_per_trigger), handle, checkpoint)
+    return run_batches(
+        file_stream(spark, landing, QUOTE_FEED, max_files_per_trigger), handle, checkpoint, available_now=available_now
+    )
 
 
 def landing_counts(spark: SparkSession, path: str) -> DataFrame:
