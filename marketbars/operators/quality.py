@@ -187,25 +187,35 @@ def universe_audit(feed: DataFrame, watchlist: DataFrame) -> DataFrame:
 def grid_completeness(wide: DataFrame, sep: str = "__") -> DataFrame:
     """Per download run: dates, symbols per row, empty and partly empty symbol cells.
 
-    Cells are flagged with one expression per symbol inside each row and summed,
-    so rows are neither exploded into cells nor shuffled more than once.
+    Each row's cells become an array of six-measure structs that higher-order
+    `filter` calls count, so rows are neither exploded into cells nor shuffled
+    more than once, and the expression stays small however many symbols there are.
     """
     codes = grid_symbols(wide.columns, sep)
     present = set(wide.columns)
 
-    def cell(code: str) -> list[Column]:
-        return [F.col(f"`{m}{sep}{code}`") if f"{m}{sep}{code}" in present else F.lit(None).cast("double") for m in VENDOR_MEASURES]
+    def measure(m: str, code: str) -> Column:
+        name = f"{m}{sep}{code}"
+        return (F.col(f"`{name}`") if name in present else F.lit(None)).cast("double").alias(m)
 
-    def count(flags: list[Column]) -> Column:
-        return reduce(lambda a, b: a + b, [F.when(f, 1).otherwise(0) for f in flags], F.lit(0))
+    cells = F.array(*[F.struct(*[measure(m, code) for m in VENDOR_MEASURES]) for code in codes])
 
-    empty = [all_missing(cell(c)) for c in codes]
-    partial = [any_missing(cell(c)) & ~all_missing(cell(c)) for c in codes]
-    return wide.groupBy("run_id").agg(
+    def empty(c: Column) -> Column:
+        return all_missing([c[m] for m in VENDOR_MEASURES])
+
+    def partial(c: Column) -> Column:
+        return any_missing([c[m] for m in VENDOR_MEASURES]) & ~empty(c)
+
+    per_row = wide.select(
+        "run_id",
+        F.size(F.filter(cells, empty)).alias("_missing"),
+        F.size(F.filter(cells, partial)).alias("_partial"),
+    )
+    return per_row.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("dates"),
         F.lit(len(codes)).cast("int").alias("symbols"),
-        F.sum(count(empty)).cast("bigint").alias("missing_cells"),
-        F.sum(count(partial)).cast("bigint").alias("partial_cells"),
+        F.sum("_missing").cast("bigint").alias("missing_cells"),
+        F.sum("_partial").cast("bigint").alias("partial_cells"),
     )
 
 
