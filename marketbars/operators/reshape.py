@@ -2,8 +2,8 @@
 
 A download frame has one row per date and a column `<measure>__<code>` per
 symbol and measure, e.g. `close__abcd3_vs` for `ABCD3.VS`. The column names are
-schema metadata, read on the driver; the rows are reshaped in one projection
-per row (`inline` of an array of structs), so nothing is shuffled.
+schema metadata, read on the driver; the rows are reshaped by one `stack`
+generator per row, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -44,17 +44,11 @@ def unpivot_quotes(
     """
     codes = grid_symbols(wide.columns, sep)
     present = set(wide.columns)
-    cells = [
-        F.struct(
-            F.lit(symbol).alias("ticker"),
-            *[
-                (F.col(f"`{m}{sep}{code}`") if f"{m}{sep}{code}" in present else F.lit(None))
-                .cast("double")
-                .alias(m)
-                for m in measures
-            ],
-        )
-        for code, symbol in codes.items()
-    ]
+
+    def measure(m: str, code: str):
+        name = f"{m}{sep}{code}"
+        return (F.col(f"`{name}`") if name in present else F.lit(None)).cast("double")
+
+    cells = [arg for code, symbol in codes.items() for arg in (F.lit(symbol), *[measure(m, code) for m in measures])]
     keep = [c for c in id_cols if c in present]
-    return wide.select(*keep, F.inline(F.array(*cells)))
+    return wide.select(*keep, F.stack(F.lit(len(codes)), *cells).alias("ticker", *measures))
