@@ -261,15 +261,56 @@ def symbol_coverage(raw: DataFrame) -> DataFrame:
 __all__ = [
     "REPORT_RULES",
     "ROW_RULES",
+    "bar_gaps",
     "bar_revisions",
     "duplicate_bar_versions",
     "first_deliveries",
     "grid_completeness",
     "landing_delay",
     "late_arrivals",
+    "market_calendar",
     "quality_rule_counts",
     "rule_flags",
     "symbol_coverage",
     "universe_audit",
     "validate_rows",
 ]
+
+
+def market_calendar(raw: DataFrame) -> DataFrame:
+    """Market days (weekdays with any raw bar) numbered 1..n in day order.
+
+    One row per market day, so the numbering window and every broadcast of this
+    table are bounded by the length of the calendar, not by the data.
+    """
+    market = raw.where(F.weekday(F.to_date("day_key", "yyyyMMdd")) < 5).select("day_key").distinct()
+    return market.select("day_key", F.row_number().over(Window.orderBy("day_key")).alias("session"))
+
+
+def bar_gaps(raw: DataFrame, min_sessions: int = 2) -> DataFrame:
+    """Runs of at least `min_sessions` consecutive market sessions on which a
+    symbol has no bar, between two of its bars: halts, suspensions, feed outages.
+
+    Each bar gets its session number from the broadcast calendar; a window per
+    ticker (bounded by the number of sessions) compares it with the bar before.
+    """
+    calendar = market_calendar(raw)
+    numbered = raw.select("ticker", "day_key").join(F.broadcast(calendar), "day_key")
+    previous = F.lag("session").over(Window.partitionBy("ticker").orderBy("session"))
+    gaps = numbered.select("ticker", "session", previous.alias("_prev")).where(
+        F.col("session") - F.col("_prev") - 1 >= min_sessions
+    )
+    first = F.broadcast(calendar.select(F.col("session").alias("_first_session"), F.col("day_key").alias("gap_start")))
+    last = F.broadcast(calendar.select(F.col("session").alias("_last_session"), F.col("day_key").alias("gap_end")))
+    return (
+        gaps.withColumn("_first_session", F.col("_prev") + 1)
+        .withColumn("_last_session", F.col("session") - 1)
+        .join(first, "_first_session")
+        .join(last, "_last_session")
+        .select(
+            "ticker",
+            "gap_start",
+            "gap_end",
+            (F.col("session") - F.col("_prev") - 1).cast("bigint").alias("missing_sessions"),
+        )
+    )

@@ -10,6 +10,9 @@ from marketbars.sources.readers import read_events, read_feed, read_grid, read_w
 
 # Bars first delivered more than this many calendar days late are reported.
 MAX_LAG_DAYS = 4
+# Shortest run of missed market sessions reported as a gap: one missed session
+# is routine for a thinly traded symbol, two or more in a row are worth a look.
+MIN_GAP_SESSIONS = 2
 # Share of all landed rows from which a ticker counts as heavy.
 HEAVY_SHARE = 0.05
 
@@ -46,6 +49,10 @@ def run_symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.symbol_coverage(raw_bars(spark, data_dir))
 
 
+def run_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.bar_gaps(raw_bars(spark, data_dir), MIN_GAP_SESSIONS)
+
+
 def run_arrival_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = events.arrival_paths(read_events(spark, data_dir))
     return paths.select("event_id", "bucket", "object_key", "path", "status")

@@ -149,3 +149,16 @@ SELECT day_key, count(DISTINCT path) AS files, count(DISTINCT event_id) AS event
   SELECT *, regexp_extract(object_key, '(^|/)day_key=([0-9]{{8}})(/|$)', 2) AS day_key FROM paths
   WHERE status = 'ok' AND starts_with(object_key, 'raw/')
 ) WHERE day_key <> '' GROUP BY day_key"""
+
+BAR_GAPS_SQL = f"""WITH {RAW_BARS_CTE},
+calendar AS (
+  SELECT day_key, row_number() OVER (ORDER BY day_key) AS session
+  FROM (SELECT DISTINCT day_key FROM raw_bars WHERE isodow(strptime(day_key, '%Y%m%d')) <= 5)
+),
+numbered AS (
+  SELECT r.ticker, c.session, lag(c.session) OVER (PARTITION BY r.ticker ORDER BY c.session) AS prev
+  FROM raw_bars r JOIN calendar c USING (day_key)
+)
+SELECT n.ticker, a.day_key AS gap_start, b.day_key AS gap_end, n.session - n.prev - 1 AS missing_sessions
+FROM numbered n JOIN calendar a ON a.session = n.prev + 1 JOIN calendar b ON b.session = n.session - 1
+WHERE n.session - n.prev - 1 >= 2"""

@@ -54,3 +54,15 @@ def test_correlation_of_constant_series_is_null(spark):
     refined = _bars(spark, [("K", f"202601{d:02d}", 5.0, float(d)) for d in range(5, 10)])
     row = performance.price_volume_correlation(refined).first()
     assert row.pairs == 5 and row.correlation is None
+
+
+def test_bar_gaps_sum_to_coverage_gaps(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from marketbars.operators.quality import bar_gaps, symbol_coverage
+    from marketbars.plans.reports import raw_bars
+
+    raw = raw_bars(spark, f"{data_root}/odd")
+    gaps = {r.ticker: r.n for r in bar_gaps(raw, 1).groupBy("ticker").agg(F.sum("missing_sessions").alias("n")).collect()}
+    for r in symbol_coverage(raw).collect():
+        assert gaps.get(r.ticker, 0) == r.missing_days, r.ticker

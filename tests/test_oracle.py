@@ -45,6 +45,7 @@ CASES = {
     "universe_audit": (audits.run_universe_audit, audits_sql.UNIVERSE_AUDIT_SQL),
     "grid_completeness": (audits.run_grid_completeness, storage_sql.GRID_COMPLETENESS_SQL),
     "symbol_coverage": (audits.run_symbol_coverage, audits_sql.SYMBOL_COVERAGE_SQL),
+    "bar_gaps": (audits.run_bar_gaps, audits_sql.BAR_GAPS_SQL),
     "arrival_paths": (audits.run_arrival_paths, audits_sql.ARRIVAL_PATHS_SQL),
     "event_dedup": (audits.run_event_dedup, audits_sql.EVENT_DEDUP_SQL),
     "event_error_counts": (audits.run_event_error_counts, audits_sql.EVENT_ERROR_COUNTS_SQL),
