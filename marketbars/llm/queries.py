@@ -4,14 +4,30 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketbars.llm.attribution import attribute_tokens
 from marketbars.llm.decontaminate import benchmark_hits, contamination
 from marketbars.llm.factors import remove_repeats
 from marketbars.llm.language import detect_languages, learn_languages
 from marketbars.llm.packing import pack_documents
+from marketbars.llm.quality import judge_quality
+from marketbars.llm.records import read_records, write_records
 from marketbars.llm.simhash import near_duplicates
+from marketbars.llm.urls import judge_urls
+from marketbars.session import Workspace
+
+# Ends every document in the record files.
+END_ID = 2
+# Which hosts and paths are accepted or rejected whatever their URLs look like.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -62,3 +78,31 @@ def run_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = learn_languages(docs.where("not held_out"))
     found = detect_languages(docs.select("doc_id", "text", "held_out"), model)
     return found.select("doc_id", "held_out", "language.lang_pred", "language.score", "language.shares")
+
+
+def run_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's token ids as binary records, read them back, and describe them."""
+    workspace = Workspace(spark, "token-records")
+    index = write_records(read(spark, data_dir, "documents"), tokenizer_file(), END_ID, workspace)
+    # One row for each file: the ids in all files before it.
+    totals = index.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
+    before = totals.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("before"))
+    found = read_records(index, workspace, with_ids=False).join(before, "shard")
+    return found.select("doc_id", (F.col("before") + F.col("first_token")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def run_section_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every line of every document, each document encoded as a whole."""
+    return attribute_tokens(read(spark, data_dir, "documents"), tokenizer_file(), rule="first")
+
+
+def run_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accept or reject every page's URL, by rules or by how it reads."""
+    return judge_urls(read(spark, data_dir, "pages"), URL_RULES)
+
+
+def run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether quality rules keep it."""
+    judged = judge_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept")

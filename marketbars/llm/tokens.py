@@ -17,7 +17,7 @@ _CUT = re.compile(r"(?= \S)")
 
 
 class Encoder(dict):
-    """Maps parts of texts to (token ids, end of each token by character) as bytes."""
+    """Token ids of whole texts; maps the parts met so far to their ids, as bytes."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -30,23 +30,47 @@ class Encoder(dict):
             and self.tokenizer.normalizer is None
         )
 
-    def _parts(self, text: str) -> list[str]:
+    def parts(self, text: str) -> list[str]:
+        """Parts that the tokenizer encodes as it would within the text."""
         return _CUT.split(text) if self.apart else [text]
 
+    def encoded(self, part: str) -> bytes:
+        return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, np.uint32).tobytes()
+
     def __missing__(self, part: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, np.uint32).tobytes()
+        found = self.encoded(part)
         if self.apart:
-            self[part] = ids
-        return ids
+            self[part] = found
+        return found
 
     def ids(self, text: str | None) -> np.ndarray:
         """The text's token ids, as the tokenizer gives them for the whole text."""
-        return np.frombuffer(b"".join(map(self.__getitem__, self._parts(text or ""))), np.uint32)
+        return np.frombuffer(b"".join(map(self.__getitem__, self.parts(text or ""))), np.uint32)
+
+
+class SpanEncoder(Encoder):
+    """The same for the characters that each token covers."""
+
+    def encoded(self, part: str) -> bytes:
+        return np.array(self.tokenizer.encode(part, add_special_tokens=False).offsets, np.int32).tobytes()
+
+    def spans(self, text: str | None) -> np.ndarray:
+        """A row (first character, end) for each token of the text."""
+        parts = self.parts(text or "")
+        found = [self[part] for part in parts]
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        before = np.repeat(np.cumsum(lengths) - lengths, [len(x) // 8 for x in found])
+        return np.frombuffer(b"".join(found), np.int32).reshape(-1, 2) + before[:, None]
 
 
 @lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
     """The worker's encoder for a tokenizer file, kept between tasks."""
     return Encoder(path)
+
+
+@lru_cache(maxsize=1)
+def span_encoder(path: str) -> SpanEncoder:
+    return SpanEncoder(path)
