@@ -16,6 +16,7 @@ from marketbars.llm.quality import judge_quality
 from marketbars.llm.records import read_records, write_records
 from marketbars.llm.simhash import near_duplicates
 from marketbars.llm.urls import judge_urls
+from marketbars.llm.wrappers import extract_text
 from marketbars.session import Workspace
 
 # Ends every document in the record files.
@@ -106,3 +107,8 @@ def run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept")
+
+
+def run_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(read(spark, data_dir, "pages"))
