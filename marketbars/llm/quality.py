@@ -162,9 +162,9 @@ def _pruned(rule: list[Condition], rows: DataFrame) -> tuple[list[Condition], in
 
 
 def learn_rules(labelled: DataFrame) -> list[list[Condition]]:
-    """Learn the decision list from rows with the features and `poor` (1 or 0)."""
+    """Learn the decision list from rows with doc_id, the features, and `poor` (1 or 0)."""
     workspace = Workspace(labelled.sparkSession, "quality-rules")
-    rows = stored(labelled.withColumn("grown", F.pmod(F.xxhash64(*FEATURES), F.lit(3)) > 0), workspace, "labelled")
+    rows = stored(labelled.withColumn("grown", F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0), workspace, "labelled")
     shares = [i / QUANTILES for i in range(1, QUANTILES)]
     found = rows.agg(*(F.percentile_approx(f, shares, 10_000).alias(f) for f in FEATURES)).first()
     cuts = {f: sorted(set(found[f])) for f in FEATURES if found[f]}
@@ -205,7 +205,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
     features = [F.expr(sql).alias(name) for name, sql in FEATURES.items()]
     poor = labels.where("quality is not null").select("doc_id", (F.col("quality") == 0).cast("int").alias("poor"))
-    rules = learn_rules(counted.where(~failed).join(poor, "doc_id").select("poor", *features))
+    rules = learn_rules(counted.where(~failed).join(poor, "doc_id").select("doc_id", "poor", *features))
     verdict = F.expr(keep_expression(rules))
     judged = counted.select(F.struct("*").alias("counts"), failed.alias("base_failed"), *features)
     return judged.select("counts.*", "base_failed", (~F.col("base_failed") & verdict).alias("kept"))
