@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -61,6 +61,13 @@ def recover_partitions(spark: SparkSession, name: str) -> None:
     spark.catalog.recoverPartitions(name)
 
 
+def add_partitions(spark: SparkSession, name: str, column: str, values: Iterable[str]) -> None:
+    """Make the named partitions visible, without listing the table's other folders."""
+    specs = " ".join(f"PARTITION (`{column}` = '{value}')" for value in values)
+    if specs:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
+
+
 def read_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
     """A whole table by (database and) name, through the catalog."""
     return spark.table(f"{database}.{name}" if database else name)

@@ -2,9 +2,8 @@
 
 `replace` overwrites only the partitions present in the data written (dynamic
 partition overwrite), so a rerun for a day replaces that day and leaves the
-others; `append` adds files. Before writing, rows are hash-partitioned on the
-first partition column so each task owns whole directories and every directory
-gets one file instead of one per task.
+others; `append` adds files. Rows of one partition are brought together before
+writing, so it gets few files; Spark splits a large one over several tasks.
 """
 
 from __future__ import annotations
@@ -13,9 +12,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from marketbars.session import setting
+
 # Upper bound on rows per output file; a very large partition is split into
 # several files of this size instead of one huge file.
 MAX_RECORDS_PER_FILE = 5_000_000
+# Writing many small folders takes time, not bytes: tasks are merged only below this
+# size, so that a small table with many days still uses every core.
+LEAST_TASK_BYTES = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "32k")
 
 
 def write_partitioned(
@@ -23,22 +27,25 @@ def write_partitioned(
     path: str,
     partition_by: Sequence[str],
     mode: str = "replace",
+    gather: bool = True,
 ) -> None:
+    """Write `df` in folders by `partition_by`.
+
+    `gather=False` writes the rows where they are. Use it when they all belong to one
+    partition: bringing those together would leave the whole output to one task.
+    """
     if mode not in ("replace", "append"):
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
-    # An explicit task count: left to AQE, the small post-shuffle partitions
-    # would be merged and a single task would write every directory in turn.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    writer = (
-        df.repartition(tasks, partition_by[0])
-        .write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy(*partition_by)
-    )
+    if gather:
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.hint("rebalance", tasks, partition_by[0])
+    writer = df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*partition_by)
     if mode == "replace":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         writer = writer.mode("append")
-    writer.parquet(path)
+    with setting(df.sparkSession, *LEAST_TASK_BYTES):
+        writer.parquet(path)
 
 
 def write_raw(df: DataFrame, path: str, mode: str = "replace") -> None:
@@ -46,15 +53,10 @@ def write_raw(df: DataFrame, path: str, mode: str = "replace") -> None:
     write_partitioned(df, path, ("day_key",), mode)
 
 
-def write_refined(
-    df: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = ("day_key", "symbol"),
-    mode: str = "replace",
-) -> None:
-    """Refined bars as Parquet, by day and then symbol by default.
+def write_refined(df: DataFrame, path: str, partition_by: Sequence[str] = ("day_key",), mode: str = "replace") -> None:
+    """Refined bars as Parquet, a directory per day; a rerun replaces whole days.
 
-    The (day, symbol) layout makes one small directory per bar; pass
-    `partition_by=("day_key",)` at scale, or compact afterwards.
+    With ("day_key", "symbol") there is a small directory per bar, and a rerun
+    replaces only the symbols written: see `plans.storage.store_refined_bars`.
     """
     write_partitioned(df, path, partition_by, mode)

@@ -52,7 +52,7 @@ def stream_new_files(
     create_batch_output(spark, path, SEEN)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = arrival_paths(batch).checkpoint(eager=True)
+        decoded = arrival_paths(batch)
         write_batch_output(_earliest(raw_arrivals(decoded), "received_at", "event_id"), path, batch_id)
         write_batch_output(decoded.where(F.col("status") == "error"), errors_path, batch_id)
 

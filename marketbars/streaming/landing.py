@@ -1,9 +1,8 @@
 """Running counts of landed vendor rows, files and symbols per trading day.
 
-Each batch is reduced to (day_key, source_file, ticker, rows) and written under
-its batch id; the counts read from those reductions. A landed file arrives in
-exactly one batch, and a replayed batch replaces its own partition, so rows are
-never counted twice, and the distinct files and tickers are exact.
+Each batch leaves one row for each (day, file) with its number of rows, and one for each
+(day, symbol). A symbol that is polled all day, or a file with thousands of symbols,
+adds only one row of each kind to a day, and a replayed batch replaces its own rows.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.functions import day_key
-from marketbars.schema import QUOTE_FEED
+from marketbars.schema import QUOTE_FEED, names
 from marketbars.streaming.common import (
     create_batch_output,
     file_stream,
@@ -26,16 +25,21 @@ from marketbars.streaming.common import (
 LANDED = T.StructType(
     [
         T.StructField("day_key", T.StringType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("ticker", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("name", T.StringType()),
         T.StructField("rows", T.LongType()),
     ]
 )
 
 
 def reduce_landed(batch: DataFrame) -> DataFrame:
-    return batch.groupBy(day_key("date").alias("day_key"), "source_file", "ticker").agg(
-        F.count(F.lit(1)).alias("rows")
+    """Rows of each file by day, and the symbols of each day (counted as no further rows)."""
+    rows = batch.select(day_key("date").alias("day_key"), "source_file", "ticker")
+    files = rows.groupBy("day_key", F.col("source_file").alias("name")).agg(F.count("*").alias("rows"))
+    symbols = rows.select("day_key", F.col("ticker").alias("name")).distinct().withColumn("rows", F.lit(0).cast("long"))
+    columns = names(LANDED)
+    return files.withColumn("kind", F.lit("file")).select(*columns).unionByName(
+        symbols.withColumn("kind", F.lit("symbol")).select(*columns)
     )
 
 
@@ -60,8 +64,9 @@ def stream_landing_counts(
 def landing_counts(spark: SparkSession, path: str) -> DataFrame:
     """Per day: rows landed (repeats and empty rows included), distinct files, distinct tickers."""
     landed = read_batch_outputs(spark, path, LANDED)
+    named = lambda kind: F.when(F.col("kind") == kind, F.col("name"))
     return landed.groupBy("day_key").agg(
         F.sum("rows").alias("rows_landed"),
-        F.count_distinct("source_file").alias("files"),
-        F.count_distinct("ticker").alias("tickers"),
+        F.count_distinct(named("file")).alias("files"),
+        F.count_distinct(named("symbol")).alias("tickers"),
     )

@@ -1,15 +1,18 @@
 import datetime as dt
 import os
 import random
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from marketbars.plans.ingest import RAW_COLUMNS, load_raw_bars
 from marketbars.plans.refine import refine
 from marketbars.schema import REFINED_BARS, names
 from marketbars.session import Workspace
+from marketbars.sources.catalog import register_ledger, register_raw, register_refined
 from marketbars.streaming import (
     landing_counts,
     new_raw_files,
@@ -18,6 +21,8 @@ from marketbars.streaming import (
     stream_new_files,
     upsert_raw_bars,
 )
+from marketbars.streaming.common import create_batch_output, read_batch_outputs
+from marketbars.streaming.refresh import LOGGED, compact_log, merge_into_raw, refresh_batch
 from tests.bars import NAN, day, feed_frame
 
 FEED_ARROW = pa.schema(
@@ -80,7 +85,7 @@ def test_refine_on_arrival_equals_batch_over_any_order_and_restarts(spark):
     random.Random(5).shuffle(order)
     landing = _local(ws.path("landing"))
     tables = {k: ws.table(k) for k in ("raw", "refined", "ledger")}
-    paths = {k: ws.path(k) for k in ("raw", "refined", "ledger")}
+    paths = {k: ws.path(k) for k in ("raw", "refined", "ledger", "log")}
     everything = feed_frame(spark, [r for rows in files.values() for r in rows])
     expected = _rows(refine(load_raw_bars(everything)))
 
@@ -107,7 +112,9 @@ def test_upsert_matches_raw_load(spark):
     order = sorted(files, reverse=True)
     landing = _local(ws.path("landing"))
     _land(landing, files, order)
-    upsert_raw_bars(spark, landing, ws.table("raw"), ws.path("raw"), ws.path("ckpt"), max_files_per_trigger=25).awaitTermination()
+    upsert_raw_bars(
+        spark, landing, ws.path("log"), ws.table("raw"), ws.path("raw"), ws.path("ckpt"), max_files_per_trigger=25
+    ).awaitTermination()
     everything = feed_frame(spark, [r for rows in files.values() for r in rows])
     assert _rows(spark.table(ws.table("raw")).select(*RAW_COLUMNS)) == _rows(load_raw_bars(everything))
 
@@ -154,15 +161,15 @@ def test_new_raw_files_reported_once(spark):
     assert spark.read.parquet(ws.path("errors")).count() == 1
 
 
-def test_replayed_batch_changes_nothing(spark):
-    from marketbars.sources.catalog import register_ledger, register_refined
-    from marketbars.streaming.refresh import refresh_batch, register_keyed_raw
-
+@pytest.fixture
+def refreshed(spark):
+    """Tables after two batches, and what it takes to run the second one again."""
     ws = Workspace(spark, "test-replay")
     files = _files()
     tables = {k: ws.table(k) for k in ("raw", "refined", "ledger")}
-    paths = {k: ws.path(k) for k in ("raw", "refined", "ledger")}
-    register_keyed_raw(spark, tables["raw"], paths["raw"])
+    paths = {k: ws.path(k) for k in ("raw", "refined", "ledger", "log")}
+    create_batch_output(spark, paths["log"], LOGGED)
+    register_raw(spark, tables["raw"], paths["raw"])
     register_refined(spark, tables["refined"], paths["refined"], partition_by=("day_key",), if_not_exists=True)
     register_ledger(spark, tables["ledger"], paths["ledger"])
     names_ = list(files)
@@ -170,8 +177,36 @@ def test_replayed_batch_changes_nothing(spark):
     second = feed_frame(spark, [r for n in names_[60:] for r in files[n]])
     refresh_batch(spark, first, 0, tables, paths)
     refresh_batch(spark, second, 1, tables, paths)
+    return tables, paths, lambda: refresh_batch(spark, second, 1, tables, paths), first.unionByName(second)
+
+
+def test_replayed_batch_changes_nothing(spark, refreshed):
+    tables, _, replay, everything = refreshed
     snapshot = [_rows(spark.table(t)) for t in tables.values()]
-    refresh_batch(spark, second, 1, tables, paths)
+    replay()
     assert [_rows(spark.table(t)) for t in tables.values()] == snapshot
-    everything = feed_frame(spark, [r for rows in files.values() for r in rows])
     assert _rows(spark.table(tables["refined"]).select(*names(REFINED_BARS))) == _rows(refine(load_raw_bars(everything)))
+
+
+def test_day_lost_by_an_interrupted_write_comes_back_whole(spark, refreshed):
+    tables, paths, replay, everything = refreshed
+    # The correction in the second batch touches this day; the first batch holds its other symbol.
+    lost = f"{day(10, dt.date(2025, 9, 1)):%Y%m%d}"
+    shutil.rmtree(os.path.join(_local(paths["raw"]), f"day_key={lost}"))
+    spark.catalog.refreshTable(tables["raw"])
+    assert spark.table(tables["raw"]).where(F.col("day_key") == lost).count() == 0
+    replay()
+    spark.catalog.refreshTable(tables["raw"])
+    assert _rows(spark.table(tables["raw"]).select(*RAW_COLUMNS)) == _rows(load_raw_bars(everything))
+
+
+def test_compacted_log_gives_the_same_table(spark, refreshed):
+    tables, paths, _, everything = refreshed
+    compacted = paths["log"] + "-compacted"
+    compact_log(spark, paths["log"], compacted)
+    bars = load_raw_bars(everything)
+    assert read_batch_outputs(spark, compacted, LOGGED).count() == bars.count()
+    touched = merge_into_raw(spark, everything.limit(40), 1, compacted, tables["raw"], paths["raw"])
+    assert touched.count() > 0
+    spark.catalog.refreshTable(tables["raw"])
+    assert _rows(spark.table(tables["raw"]).select(*RAW_COLUMNS)) == _rows(bars)
