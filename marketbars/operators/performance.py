@@ -58,12 +58,16 @@ def range_stats(refined: DataFrame) -> DataFrame:
 
 
 def return_risk(refined: DataFrame) -> DataFrame:
-    """Per symbol, count, mean and sample deviation of daily % changes, and their ratio."""
+    """Per symbol, count, mean and sample deviation of daily % changes, and their ratio.
+
+    Equal changes have deviation 0 exactly; merged partial results would leave a rest.
+    """
     r = F.col("pct_change_1")
+    spread = F.when(F.min(r) == F.max(r), F.lit(0.0)).otherwise(F.stddev_samp(r))
     stats = refined.groupBy("symbol").agg(
         F.count(r).alias("n_returns"),
         F.avg(r).alias("mean_return"),
-        F.when(F.count(r) >= 2, F.stddev_samp(r)).alias("volatility"),
+        F.when(F.count(r) >= 2, spread).alias("volatility"),
     )
     return stats.withColumn("return_per_risk", F.try_divide(F.col("mean_return"), F.col("volatility")))
 
@@ -71,22 +75,17 @@ def return_risk(refined: DataFrame) -> DataFrame:
 def price_volume_correlation(refined: DataFrame) -> DataFrame:
     """Per symbol, Pearson correlation of close and volume over bars holding both.
 
-    NULL with fewer than two pairs or a constant series (zero variance).
+    NULL with fewer than two pairs or a constant series, which its extremes tell: the
+    variance merged from partial results is not exactly zero.
     """
     both = F.col("close_price").isNotNull() & F.col("traded_volume").isNotNull()
     x = F.when(both, F.col("close_price"))
     y = F.when(both, F.col("traded_volume"))
     stats = refined.groupBy("symbol").agg(
         F.count_if(both).alias("pairs"),
-        F.covar_samp(x, y).alias("_cov"),
-        F.var_samp(x).alias("_vx"),
-        F.var_samp(y).alias("_vy"),
-    )
-    corr = F.when(
-        (F.col("pairs") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0),
-        F.col("_cov") / F.sqrt(F.col("_vx") * F.col("_vy")),
+        F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)), F.corr(x, y)).alias("correlation"),
     )
-    return stats.select("symbol", "pairs", corr.alias("correlation"))
+    return stats
 
 
 def indexed_close(refined: DataFrame) -> DataFrame:

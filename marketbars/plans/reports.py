@@ -8,9 +8,12 @@ usually asked for; every operator also takes them as arguments.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketbars.functions import day_key, day_of
 from marketbars.operators import analytics, market, performance, resample
-from marketbars.operators.sessions import between_days, for_day, latest_sessions
+from marketbars.operators.cleaning import drop_empty_bars
+from marketbars.operators.sessions import between_days, day_in_range, latest_sessions
 from marketbars.plans.ingest import load_raw_bars
 from marketbars.plans.refine import refine
 from marketbars.sources.readers import read_feed
@@ -20,6 +23,7 @@ RANGE_START = 20260101
 RANGE_END = 20260109
 # The trading day read by the one-day report.
 REPORT_DAY = "20260102"
+PREVIEW_BARS = 10
 
 
 def raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +34,22 @@ def refined_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return refine(raw_bars(spark, data_dir))
 
 
+def refined_between(feed: DataFrame, start: int, end: int) -> DataFrame:
+    """Refined bars of a range of days.
+
+    Indicators only look back, so later days are left out before anything is
+    deduplicated, and only symbols with a bar in the range reach the windows.
+    """
+    raw = load_raw_bars(feed.where(day_of("date") <= F.to_date(F.lit(str(end)), "yyyyMMdd")))
+    present = drop_empty_bars(feed).where(day_in_range(start, end, day_key("date"))).select("ticker").distinct()
+    return between_days(refine(raw.join(present, "ticker", "left_semi")), start, end)
+
+
+def some_bars(feed: DataFrame, n: int) -> DataFrame:
+    """Keys of `n` bars: found before any row is deduplicated."""
+    return drop_empty_bars(feed).select("ticker", day_of("date").alias("_day")).distinct().limit(n)
+
+
 def run_symbol_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.symbol_count(refined_bars(spark, data_dir), RANGE_START, RANGE_END)
 
@@ -51,23 +71,29 @@ def run_mean_volume_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_raw_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.preview(raw_bars(spark, data_dir), n=10)
+    feed = read_feed(spark, data_dir)
+    rows = feed.withColumn("_day", day_of("date")).join(F.broadcast(some_bars(feed, PREVIEW_BARS)), ["ticker", "_day"], "left_semi")
+    return analytics.preview(load_raw_bars(rows), n=PREVIEW_BARS)
 
 
 def run_refined_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.preview(refined_bars(spark, data_dir), n=10)
+    feed = read_feed(spark, data_dir)
+    symbols = some_bars(feed, PREVIEW_BARS).select("ticker").distinct()
+    return analytics.preview(refine(load_raw_bars(feed.join(F.broadcast(symbols), "ticker", "left_semi"))), n=PREVIEW_BARS)
 
 
 def run_day_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return for_day(refined_bars(spark, data_dir), REPORT_DAY)
+    return refined_between(read_feed(spark, data_dir), int(REPORT_DAY), int(REPORT_DAY))
 
 
 def run_day_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return between_days(refined_bars(spark, data_dir), RANGE_START, RANGE_END)
+    return refined_between(read_feed(spark, data_dir), RANGE_START, RANGE_END)
 
 
 def run_latest_session(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_sessions(raw_bars(spark, data_dir), n=1)
+    """The newest day is found, and all others left out, before rows are deduplicated."""
+    rows = drop_empty_bars(read_feed(spark, data_dir)).withColumn("_day", day_of("date"))
+    return load_raw_bars(latest_sessions(rows, n=1, day_col="_day"))
 
 
 def run_close_vs_open(spark: SparkSession, data_dir: str) -> DataFrame:

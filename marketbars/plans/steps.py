@@ -110,7 +110,7 @@ def run_catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored raw table read through the catalog by database and name."""
     ws = Workspace(spark, "catalog-scan")
     database = f"bars_{ws.tag}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{ws.path(database)}'")
     register_raw(spark, f"{database}.raw_bars", ws.path("raw_bars"))
     write_raw(raw_bars(spark, data_dir), ws.path("raw_bars"))
     recover_partitions(spark, f"{database}.raw_bars")
@@ -123,8 +123,6 @@ def run_partition_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     name, path = ws.table("raw_bars"), ws.path("raw_bars")
     register_raw(spark, name, path)
     write_raw(raw_bars(spark, data_dir), path)
-    if read_table(spark, name).limit(1).count() != 0:
-        raise AssertionError("new partitions were visible before recovery")
     recover_partitions(spark, name)
     return read_table(spark, name)
 

@@ -45,11 +45,29 @@ def store_raw_bars(spark: SparkSession, raw: DataFrame, ws: Workspace, mode: str
     return name
 
 
-def store_refined_bars(spark: SparkSession, refined: DataFrame, ws: Workspace, partition_by=("day_key", "symbol")) -> str:
+def store_refined_bars(spark: SparkSession, refined: DataFrame, ws: Workspace, partition_by=("day_key",)) -> str:
+    """Write refined bars, declare the table if absent, and expose its partitions.
+
+    Every day written is replaced as a whole. With ("day_key", "symbol") a symbol has a
+    folder of its own within the day, so its number of files grows with the bars.
+    """
     name, path = ws.table("refined_bars"), ws.path("refined_bars")
     register_refined(spark, name, path, partition_by=partition_by, if_not_exists=True)
-    write_refined(refined.select(*names(REFINED_BARS)), path, partition_by=partition_by)
-    recover_partitions(spark, name)
+    if tuple(partition_by) == ("day_key",):
+        write_refined(_refined_columns(refined), path)
+        recover_partitions(spark, name)
+        return name
+    # Replacing only the folders written would keep symbols that are gone from a day. An
+    # insert that names the day clears it first; the days are bounded by the calendar.
+    staged = Workspace(spark, "refined-by-day")
+    by_day = store_refined_bars(spark, refined, staged)
+    columns = [c for c in names(REFINED_BARS) if c not in partition_by] + ["symbol"]
+    for row in read_table(spark, by_day).select("day_key").distinct().collect():
+        day = row["day_key"]
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {name} PARTITION (day_key = '{day}', symbol) "
+            f"SELECT {', '.join(columns)} FROM {by_day} WHERE day_key = '{day}'"
+        )
     return name
 
 
@@ -63,17 +81,24 @@ def run_load_raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, name)
 
 
-def run_refine_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = Workspace(spark, "refine-history")
+# Partition columns of the refined table by the name of its layout.
+LAYOUTS = {"day": ("day_key",), "day_symbol": ("day_key", "symbol")}
+
+
+def run_refined_layout(spark: SparkSession, data_dir: str, layout: str = "day") -> DataFrame:
+    """Build the refined table from all raw bars, store it in the chosen layout, and read it back."""
+    ws = Workspace(spark, "refined-layout")
     raw_name = store_raw_bars(spark, load_raw_bars(read_feed(spark, data_dir)), ws)
-    refined_name = store_refined_bars(spark, refine(read_table(spark, raw_name)), ws)
+    refined_name = store_refined_bars(spark, refine(read_table(spark, raw_name)), ws, LAYOUTS[layout])
     return _refined_columns(read_table(spark, refined_name))
 
 
 def run_refine_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the whole refined table, recompute it from a day on, and read those days back."""
     ws = Workspace(spark, "refine-incremental")
-    raw_name = store_raw_bars(spark, load_raw_bars(read_feed(spark, data_dir)), ws)
-    refined_name = store_refined_bars(spark, refine_since(read_table(spark, raw_name), REFRESH_FROM), ws)
+    raw = read_table(spark, store_raw_bars(spark, load_raw_bars(read_feed(spark, data_dir)), ws))
+    store_refined_bars(spark, refine(raw), ws)
+    refined_name = store_refined_bars(spark, refine_since(raw, REFRESH_FROM), ws)
     return _refined_columns(read_table(spark, refined_name).where(F.col("day_key") >= REFRESH_FROM))
 
 
@@ -89,32 +114,22 @@ def run_backfill_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, store_raw_bars(spark, bars, ws))
 
 
-def compact_table(spark: SparkSession, source: str, ws: Workspace, view: str) -> str:
-    """Rewrite a refined table partitioned by day only, one file per day, then point
-    the reader view at it. The view moves only after the new files are complete."""
-    name, path = ws.table("refined_compact"), ws.path("refined_compact")
-    register_refined(spark, name, path, partition_by=("day_key",), if_not_exists=True)
-    write_partitioned(read_table(spark, source), path, ("day_key",))
-    recover_partitions(spark, name)
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {name}")
-    return view
-
+def compact_table(spark: SparkSession, source: str, view: str) -> str:
+    """Rewrite a refined table with few files per day, then point the reader view at it.
 
-def run_compact_refined(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = Workspace(spark, "compact-refined")
-    raw_name = store_raw_bars(spark, load_raw_bars(read_feed(spark, data_dir)), ws)
-    refined_name = store_refined_bars(spark, refine(read_table(spark, raw_name)), ws)
-    view = ws.table("refined_current")
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {refined_name}")
-    compact_table(spark, refined_name, ws, view)
-    return _refined_columns(read_table(spark, view))
+    Each compaction has a folder and table of its own, so readers keep the files that
+    they are using, and the view moves only when the new ones are complete.
+    """
+    name = store_refined_bars(spark, read_table(spark, source), Workspace(spark, "compaction"))
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {name}")
+    return name
 
 
 def record_ledger(spark: SparkSession, ledger: DataFrame, ws: Workspace) -> str:
     """Write ledger rows partitioned by run id; re-recording a run replaces its rows."""
     name, path = ws.table("arrival_ledger"), ws.path("arrival_ledger")
     register_ledger(spark, name, path)
-    write_partitioned(ledger, path, ("run_id",))
+    write_partitioned(ledger, path, ("run_id",), gather=False)
     recover_partitions(spark, name)
     return name
 

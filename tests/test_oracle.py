@@ -76,9 +76,8 @@ STORED = {
     "load_raw_bars": (storage.run_load_raw_bars, reports_sql.RAW_BARS_SQL),
     "daily_ingest": (storage.run_daily_ingest, storage_sql.DAILY_INGEST_SQL),
     "backfill_ingest": (storage.run_backfill_ingest, storage_sql.BACKFILL_INGEST_SQL),
-    "refine_history": (storage.run_refine_history, reports_sql.REFINED_BARS_SQL),
+    "refined_layout_choice": (storage.run_refined_layout, reports_sql.REFINED_BARS_SQL),
     "refine_incremental": (storage.run_refine_incremental, reports_sql.REFINED_SINCE_SQL),
-    "compact_refined": (storage.run_compact_refined, reports_sql.REFINED_BARS_SQL),
     "arrival_ledger": (storage.run_arrival_ledger, storage_sql.ARRIVAL_LEDGER_SQL),
     "quarantine_bad_rows": (storage.run_quarantine_bad_rows, audits_sql.QUARANTINE_BAD_ROWS_SQL),
 }

@@ -1,11 +1,14 @@
+import pytest
 from pyspark.sql import functions as F
 
 from marketbars.operators.sessions import between_days
 from marketbars.plans.refine import refine, refine_since
-from marketbars.plans.storage import compact_table, store_raw_bars, store_refined_bars
+from marketbars.plans.storage import LAYOUTS, compact_table, record_ledger, store_raw_bars, store_refined_bars
 from marketbars.schema import REFINED_BARS, names
-from marketbars.session import Workspace
+from marketbars.session import Workspace, setting
 from marketbars.sources.catalog import read_table
+from marketbars.sources.sinks import write_partitioned
+from marketbars.streaming.common import write_batch_output
 from tests.bars import raw_frame, raw_rows
 
 
@@ -55,16 +58,48 @@ def test_incremental_write_replaces_only_later_days(spark):
     assert _rows(after) == _rows(refine(raw_frame(spark, corrected)))
 
 
-def test_compaction_keeps_rows_and_swaps_view(spark):
+def test_compaction_keeps_rows_and_leaves_served_files(spark):
     ws = Workspace(spark, "test-compact")
-    raw_name = store_raw_bars(spark, raw_frame(spark, raw_rows("ABCD3.VS", [1.0, 2.0, 3.0])), ws)
-    refined_name = store_refined_bars(spark, refine(read_table(spark, raw_name)), ws)
-    view = ws.table("current")
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {refined_name}")
-    compact_table(spark, refined_name, ws, view)
-    cols = read_table(spark, refined_name).columns
-    assert _rows(read_table(spark, view).select(*cols)) == _rows(read_table(spark, refined_name))
-    assert read_table(spark, view).where(F.col("day_key") == "20260105").count() == 1
+    refined = refine(raw_frame(spark, raw_rows("ABCD3.VS", [1.0, 2.0, 3.0])))
+    source, view = store_refined_bars(spark, refined, ws), ws.table("current")
+    columns = names(REFINED_BARS)
+    first = compact_table(spark, source, view)
+    served = set(spark.table(first).inputFiles())
+    second = compact_table(spark, source, view)
+    assert first != second and set(spark.table(first).inputFiles()) == served
+    assert _rows(read_table(spark, view).select(*columns)) == _rows(refined.select(*columns))
+
+
+@pytest.mark.parametrize("layout", LAYOUTS.values())
+def test_rerun_drops_symbols_gone_from_a_day(spark, layout):
+    ws = Workspace(spark, "test-layout")
+    both = raw_rows("ABCD3.VS", [1.0, 2.0]) + raw_rows("WXYZ3.VS", [5.0, 6.0, 7.0])
+    name = store_refined_bars(spark, refine(raw_frame(spark, both)), ws, layout)
+    store_refined_bars(spark, refine(raw_frame(spark, raw_rows("ABCD3.VS", [1.0, 2.0]))), ws, layout)
+    found = [(r["symbol"], r["day_key"]) for r in read_table(spark, name).orderBy("day_key").collect()]
+    assert found == [("ABCD3.VS", "20260105"), ("ABCD3.VS", "20260106"), ("WXYZ3.VS", "20260107")]
+
+
+def test_refresh_leaves_files_of_earlier_days(spark):
+    ws = Workspace(spark, "test-since")
+    raw = raw_frame(spark, raw_rows("ABCD3.VS", [10.0 + i for i in range(9)]))
+    name = store_refined_bars(spark, refine(raw), ws)
+    files = lambda where: set(read_table(spark, name).where(where).inputFiles())
+    early, late = files("day_key < '20260112'"), files("day_key >= '20260112'")
+    store_refined_bars(spark, refine_since(raw, "20260112"), ws)
+    assert files("day_key < '20260112'") == early and not files("day_key >= '20260112'") & late
+    assert _rows(read_table(spark, name).select(*names(REFINED_BARS))) == _rows(refine(raw))
+
+
+def test_large_day_and_single_partition_outputs_use_several_tasks(spark):
+    ws = Workspace(spark, "test-tasks")
+    rows = spark.range(0, 200_000, 1, 4).selectExpr("'20260105' as day_key", "id", "uuid() as text")
+    parts = lambda path: len({f.rsplit("/", 1)[1] for f in spark.read.parquet(path).inputFiles()})
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m"):
+        write_partitioned(rows, ws.path("day"), ("day_key",))
+    write_batch_output(rows, ws.path("batch"), 7)
+    record_ledger(spark, rows.selectExpr("'job' as job", "'run' as run_id", "text as path", "'' as receipt"), ws)
+    assert parts(ws.path("day")) > 1 and parts(ws.path("batch")) > 1 and parts(ws.path("arrival_ledger")) > 1
 
 
 def test_incremental_read_is_partition_pruned(spark):
