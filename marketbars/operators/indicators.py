@@ -7,6 +7,8 @@ rows, not calendar days; a bar with a NULL close keeps its place.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,8 +80,8 @@ def with_rolling_min(df: DataFrame, bars: int = EXTREME_FRAME) -> DataFrame:
     return df.withColumn(f"min_close_{bars}", rolling_min_close(bars))
 
 
-def add_indicators(bars: DataFrame) -> DataFrame:
-    """The 14 refined columns from renamed bars, in the refined table's order."""
+def add_indicators(bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The 14 refined columns from renamed bars, in the refined table's order, then `keep`."""
     return bars.select(
         "bar_ts",
         "close_price",
@@ -93,4 +95,5 @@ def add_indicators(bars: DataFrame) -> DataFrame:
         rolling_min_close().alias(f"min_close_{EXTREME_FRAME}"),
         "day_key",
         "symbol",
+        *keep,
     )

@@ -7,8 +7,6 @@ NaN above every number, so `NaN > x` would otherwise be true).
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,38 +69,61 @@ def _stack(cols) -> str:
 def quality_rule_counts(feed: DataFrame) -> DataFrame:
     """Rows failing each rule, all nine rules present.
 
-    Rows are first grouped on all ten columns (NaN equal to NaN), which both
-    counts exact repeats and, weighted by the group size, evaluates every row
-    rule; the map-side combine shrinks repeated rows before the shuffle.
+    Rows with one date, file and symbol are copies of each other, so those three columns
+    tell repeated rows. Every count is taken in the same pass over the feed, and each task
+    reduces its rows before they are dealt out.
     """
-    grouped = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
     flags = rule_flags()
     row_rules = [r for r in REPORT_RULES if r in flags]
-    per_rule = grouped.agg(
-        *[F.sum(F.when(flags[r], F.col("_rows")).otherwise(0)).alias(r) for r in row_rules],
-        F.sum(F.col("_rows") - 1).alias("repeated_row"),
+    sums = [F.sum(r).alias(r) for r in row_rules]
+    per_file = feed.groupBy("ticker", "date", "source_file").agg(
+        F.count("*").alias("_rows"), *[F.count_if(flags[r]).alias(r) for r in row_rules]
+    )
+    per_bar = per_file.groupBy("ticker", day_of("date").alias("_day")).agg(
+        F.sum("_rows").alias("_rows"), F.sum(F.col("_rows") - 1).alias("repeated_row"), *sums
     )
-    keys = (
-        grouped.groupBy("ticker", day_of("date").alias("_day"))
-        .agg(F.sum("_rows").alias("_rows"))
-        .agg(F.sum(F.col("_rows") - 1).alias("repeated_key"))
+    totals = per_bar.agg(*sums, F.sum("repeated_row").alias("repeated_row"), F.sum(F.col("_rows") - 1).alias("repeated_key"))
+    return totals.selectExpr(_stack(REPORT_RULES))
+
+
+def quality_monitor(feed: DataFrame, days_before: int = 30, factor: int = 3) -> DataFrame:
+    """Per landing day and row rule, the failures beside those of the landing days before.
+
+    `alert` tells a failure rate of more than `factor` times the earlier one; the first
+    failure after a faultless time alerts, and the first landing day never does. After the
+    first aggregate there is one row a day, so the windows are bounded by the calendar.
+    """
+    flags = rule_flags()
+    days = feed.groupBy(day_of("fetched_at").alias("landing_day")).agg(
+        F.count("*").alias("rows_landed"), *[F.count_if(flags[r]).alias(r) for r in ROW_RULES]
     )
-    counted = per_rule.selectExpr(_stack([*row_rules, "repeated_row"])).unionByName(
-        keys.selectExpr(_stack(["repeated_key"]))
+    rules = days.selectExpr("landing_day", "rows_landed", _stack(ROW_RULES))
+    before = Window.partitionBy("rule").orderBy("landing_day").rowsBetween(-days_before, -1)
+    counts = rules.select(
+        "landing_day",
+        "rule",
+        "rows_landed",
+        "rows_failed",
+        F.coalesce(F.sum("rows_landed").over(before), F.lit(0)).alias("prior_rows"),
+        F.coalesce(F.sum("rows_failed").over(before), F.lit(0)).alias("prior_failed"),
     )
-    order = F.array_position(F.array(*[F.lit(r) for r in REPORT_RULES]), F.col("rule"))
-    return counted.orderBy(order)
+    jumped = F.col("rows_failed") * F.col("prior_rows") > factor * F.col("prior_failed") * F.col("rows_landed")
+    return counts.withColumn("alert", jumped)
 
 
 def duplicate_bar_versions(feed: DataFrame) -> DataFrame:
-    """Symbol-days delivered more than once: rows, distinct value versions, files."""
-    version = F.struct(*[F.col(m) for m in VENDOR_MEASURES])
+    """Symbol-days delivered more than once: rows, distinct value versions, files.
+
+    Equal deliveries are counted together first, so the distinct counts see few rows.
+    """
+    deliveries = feed.groupBy("ticker", day_key("date").alias("day_key"), "source_file", *VENDOR_MEASURES).agg(
+        F.count("*").alias("_rows")
+    )
     return (
-        feed.withColumn("day_key", day_key("date"))
-        .groupBy("ticker", "day_key")
+        deliveries.groupBy("ticker", "day_key")
         .agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct(version).alias("version_count"),
+            F.sum("_rows").alias("row_count"),
+            F.count_distinct(F.struct(*VENDOR_MEASURES)).alias("version_count"),
             F.count_distinct("source_file").alias("file_count"),
         )
         .where(F.col("row_count") > 1)
@@ -149,29 +170,31 @@ def landing_delay(feed: DataFrame, late_hours: float = 48.0) -> DataFrame:
 def bar_revisions(feed: DataFrame) -> DataFrame:
     """Each delivery of a bar whose values differ from the delivery before it.
 
-    Window per (ticker, day_key): bounded by how often one bar is re-fetched in
-    a day, never by the size of the feed.
+    An index that is polled all day has very many deliveries of one bar. They are compared
+    within each hour of fetching; only the first and last of every hour then meet, to
+    compare across hours.
     """
     versions = cast_measures(drop_empty_bars(feed)).withColumn("day_key", day_key("date")).distinct()
-    w = Window.partitionBy("ticker", "day_key").orderBy("fetched_at", "source_file", "date")
-    prev = {m: F.lag(m).over(w) for m in MEASURES}
-    first = F.row_number().over(w) == 1
-    same = reduce(lambda a, b: a & b, [F.col(m).eqNullSafe(prev[m]) for m in MEASURES])
-    return (
-        versions.select(
-            "ticker",
-            "day_key",
-            "fetched_at",
-            "source_file",
-            prev["close"].alias("prev_close"),
-            "close",
-            prev["volume"].alias("prev_volume"),
-            "volume",
-            first.alias("_first"),
-            same.alias("_same"),
-        )
-        .where(~F.col("_first") & ~F.col("_same"))
-        .drop("_first", "_same")
+    order = ("fetched_at", "source_file", "date")
+    hour = Window.partitionBy("ticker", "day_key", F.date_trunc("hour", "fetched_at")).orderBy(*order)
+    bar = Window.partitionBy("ticker", "day_key").orderBy(*order)
+    values = F.struct(*MEASURES)
+    in_hour = versions.select(
+        *("ticker", "day_key", *order),
+        values.alias("_now"),
+        F.lag(values).over(hour).alias("_before"),
+        F.lead(F.lit(1)).over(hour).isNull().alias("_last"),
+    )
+    ends = in_hour.where(F.col("_before").isNull() | F.col("_last"))
+    across = ends.withColumn("_before", F.coalesce("_before", F.lag("_now").over(bar))).where("_before is not null")
+    inside = in_hour.where("_before is not null and not _last")
+    changed = inside.unionByName(across).where(~F.col("_now").eqNullSafe(F.col("_before")))
+    return changed.select(
+        *("ticker", "day_key", "fetched_at", "source_file"),
+        F.col("_before.close").alias("prev_close"),
+        F.col("_now.close").alias("close"),
+        F.col("_before.volume").alias("prev_volume"),
+        F.col("_now.volume").alias("volume"),
     )
 
 
@@ -219,43 +242,55 @@ def grid_completeness(wide: DataFrame, sep: str = "__") -> DataFrame:
     )
 
 
-def symbol_coverage(raw: DataFrame) -> DataFrame:
-    """Per ticker: first and last day, bars, and weekday market sessions in between
-    without a bar. Market days are the weekdays on which any raw bar exists.
+def market_calendar(raw: DataFrame) -> DataFrame:
+    """Every day with a bar: whether it is a market day (Monday to Friday), the number of
+    market days up to it, and the market days before and after it.
 
-    The market calendar (one row per calendar day of the span, with the running
-    count of market days) is bounded by the length of the span, so it is joined
-    by broadcast; the per-ticker side is never shuffled for it.
+    One row per day, so its windows and its broadcast are bounded by the calendar.
     """
-    day = F.to_date("day_key", "yyyyMMdd")
-    weekday = F.weekday(day) < 5
-    market = raw.where(weekday).select("day_key").distinct()
-    span = raw.agg(F.min(day).alias("lo"), F.max(day).alias("hi"))
-    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("d")).select(
-        F.date_format("d", "yyyyMMdd").alias("day_key")
-    )
-    counted = calendar.join(market.withColumn("_m", F.lit(1)), "day_key", "left").select(
+    days = raw.select("day_key").distinct()
+    market = F.when(F.weekday(F.to_date("day_key", "yyyyMMdd")) < 5, F.col("day_key"))
+    order = Window.orderBy("day_key")
+    return days.select(
         "day_key",
-        F.sum(F.coalesce("_m", F.lit(0))).over(Window.orderBy("day_key")).alias("_upto"),
-        F.coalesce("_m", F.lit(0)).alias("_is_market"),
+        market.isNotNull().alias("is_market"),
+        F.count(market).over(order).alias("session"),
+        F.last(market, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("market_before"),
+        F.first(market, ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing)).alias("market_after"),
     )
-    per_ticker = raw.groupBy("ticker").agg(
+
+
+def symbol_coverage(raw: DataFrame) -> DataFrame:
+    """Per ticker: first and last day, bars, and market sessions in between without a bar.
+
+    Market days are the weekdays on which any raw bar exists.
+    """
+    numbered = raw.select("ticker", "day_key").join(F.broadcast(market_calendar(raw)), "day_key")
+    market = F.col("is_market").cast("long")
+    sessions = F.max("session") - F.min(F.col("session") - market)
+    return numbered.groupBy("ticker").agg(
         F.min("day_key").alias("first_day"),
         F.max("day_key").alias("last_day"),
-        F.count(F.lit(1)).alias("bars"),
-        F.count_if(weekday).alias("_weekday_bars"),
+        F.count("*").alias("bars"),
+        (sessions - F.sum(market)).alias("missing_days"),
     )
-    lo = F.broadcast(counted.select(F.col("day_key").alias("first_day"), F.col("_upto").alias("_lo_upto"), F.col("_is_market").alias("_lo_market")))
-    hi = F.broadcast(counted.select(F.col("day_key").alias("last_day"), F.col("_upto").alias("_hi_upto")))
-    joined = per_ticker.join(lo, "first_day").join(hi, "last_day")
-    market_days = F.col("_hi_upto") - F.col("_lo_upto") + F.col("_lo_market")
-    return joined.select(
+
+
+def bar_gaps(raw: DataFrame, min_sessions: int = 2) -> DataFrame:
+    """Runs of at least `min_sessions` consecutive market sessions on which a
+    symbol has no bar, between two of its bars: halts, suspensions, feed outages.
+
+    A window per ticker (bounded by the number of sessions) compares each bar's place in
+    the calendar with that of the bar before.
+    """
+    numbered = raw.select("ticker", "day_key").join(F.broadcast(market_calendar(raw).where("is_market")), "day_key")
+    bars = Window.partitionBy("ticker").orderBy("session")
+    return numbered.select(
         "ticker",
-        "first_day",
-        "last_day",
-        "bars",
-        (market_days - F.col("_weekday_bars")).cast("bigint").alias("missing_days"),
-    )
+        F.lag("market_after").over(bars).alias("gap_start"),
+        F.col("market_before").alias("gap_end"),
+        (F.col("session") - F.lag("session").over(bars) - 1).alias("missing_sessions"),
+    ).where(F.col("missing_sessions") >= min_sessions)
 
 
 __all__ = [
@@ -269,48 +304,10 @@ __all__ = [
     "landing_delay",
     "late_arrivals",
     "market_calendar",
+    "quality_monitor",
     "quality_rule_counts",
     "rule_flags",
     "symbol_coverage",
     "universe_audit",
     "validate_rows",
 ]
-
-
-def market_calendar(raw: DataFrame) -> DataFrame:
-    """Market days (weekdays with any raw bar) numbered 1..n in day order.
-
-    One row per market day, so the numbering window and every broadcast of this
-    table are bounded by the length of the calendar, not by the data.
-    """
-    market = raw.where(F.weekday(F.to_date("day_key", "yyyyMMdd")) < 5).select("day_key").distinct()
-    return market.select("day_key", F.row_number().over(Window.orderBy("day_key")).alias("session"))
-
-
-def bar_gaps(raw: DataFrame, min_sessions: int = 2) -> DataFrame:
-    """Runs of at least `min_sessions` consecutive market sessions on which a
-    symbol has no bar, between two of its bars: halts, suspensions, feed outages.
-
-    Each bar gets its session number from the broadcast calendar; a window per
-    ticker (bounded by the number of sessions) compares it with the bar before.
-    """
-    calendar = market_calendar(raw)
-    numbered = raw.select("ticker", "day_key").join(F.broadcast(calendar), "day_key")
-    previous = F.lag("session").over(Window.partitionBy("ticker").orderBy("session"))
-    gaps = numbered.select("ticker", "session", previous.alias("_prev")).where(
-        F.col("session") - F.col("_prev") - 1 >= min_sessions
-    )
-    first = F.broadcast(calendar.select(F.col("session").alias("_first_session"), F.col("day_key").alias("gap_start")))
-    last = F.broadcast(calendar.select(F.col("session").alias("_last_session"), F.col("day_key").alias("gap_end")))
-    return (
-        gaps.withColumn("_first_session", F.col("_prev") + 1)
-        .withColumn("_last_session", F.col("session") - 1)
-        .join(first, "_first_session")
-        .join(last, "_last_session")
-        .select(
-            "ticker",
-            "gap_start",
-            "gap_end",
-            (F.col("session") - F.col("_prev") - 1).cast("bigint").alias("missing_sessions"),
-        )
-    )

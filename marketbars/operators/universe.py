@@ -5,26 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most distinct listed symbols broadcast to every task (a few tens of MB at most).
-BROADCAST_LIMIT = 1_000_000
-
-
-def in_universe(
-    df: DataFrame,
-    universe: DataFrame,
-    on: str = "ticker",
-    universe_col: str = "ticker",
-    broadcast_limit: int = BROADCAST_LIMIT,
-) -> DataFrame:
+def in_universe(df: DataFrame, universe: DataFrame, on: str = "ticker", universe_col: str = "ticker") -> DataFrame:
     """Rows of `df` whose symbol equals a listed one exactly (case and spaces count).
 
-    A left semi join against the distinct listed symbols, so a symbol listed
-    twice never multiplies rows. The list is kept by hand and has no size bound,
-    so its distinct count is checked first: up to `broadcast_limit` symbols it is
-    broadcast and the rows are never shuffled; beyond that the join shuffles and
-    AQE's skew handling splits a ticker that holds a large share of the rows.
+    A left semi join against the distinct listed symbols, so a symbol listed twice never
+    multiplies rows. Spark broadcasts the list while it is small; a longer one is
+    shuffled, and a ticker that holds a large share of the rows is then split.
     """
     listed = universe.select(F.col(universe_col).alias(on)).where(F.col(on).isNotNull()).distinct()
-    if listed.count() <= broadcast_limit:
-        listed = F.broadcast(listed)
     return df.join(listed, on=on, how="left_semi").select(*df.columns)

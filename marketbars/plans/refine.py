@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,14 +17,14 @@ LOOKBACK_BARS = max(max(CHANGE_LAGS), EXTREME_FRAME - 1)
 LOOKBACK_CALENDAR_DAYS = 120
 
 
-def refine(raw: DataFrame) -> DataFrame:
-    """Refined bars over the whole raw history.
+def refine(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Refined bars over the whole raw history, with the further raw columns in `keep`.
 
     Requires one raw bar per (ticker, day_key), which the raw loaders guarantee.
     One shuffle by symbol; after deduplication a symbol holds at most one bar per
     session, so every window partition is bounded by the calendar, not the data.
     """
-    return add_indicators(standardize(raw))
+    return add_indicators(standardize(raw), keep)
 
 
 def _shift_day(day: str, days: int) -> str:

@@ -140,6 +140,16 @@ def run_arrival_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, name).where(F.col("run_id") == LEDGER_RUN).select("job", "run_id", "path", "receipt")
 
 
+def store_quarantine(spark: SparkSession, checked: DataFrame, ws: Workspace) -> str:
+    """Write the quarantined rows of `checked`, with their reasons, to a table of their own."""
+    name, path = ws.table("quarantine"), ws.path("quarantine")
+    rows = checked.where("quarantined").withColumn("day_key", F.date_format(F.to_date("date"), "yyyyMMdd"))
+    register_table(spark, name, path, rows.schema, ("day_key",))
+    write_partitioned(rows, path, ("day_key",))
+    recover_partitions(spark, name)
+    return name
+
+
 def run_quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every landed row; quarantined rows go to their own table, clean
     rows on to the raw table. Returns every row with its reasons."""
@@ -147,10 +157,7 @@ def run_quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     # Each consumer rescans the feed: a projection over the scan is cheaper than
     # materialising a copy of the whole feed.
     checked = validate_rows(read_feed(spark, data_dir))
-    quarantine = checked.where("quarantined").withColumn("day_key", F.date_format(F.to_date("date"), "yyyyMMdd"))
-    register_table(spark, ws.table("quarantine"), ws.path("quarantine"), quarantine.schema, ("day_key",))
-    write_partitioned(quarantine, ws.path("quarantine"), ("day_key",))
-    recover_partitions(spark, ws.table("quarantine"))
+    store_quarantine(spark, checked, ws)
     clean = checked.where(~F.col("quarantined")).drop("reasons", "quarantined")
     store_raw_bars(spark, load_raw_bars(clean), ws)
     return checked

@@ -2,7 +2,7 @@
 
 import pytest
 
-from marketbars.plans import audits, audits_sql, reports, reports_sql, steps, steps_sql, storage, storage_sql
+from marketbars.plans import audits, audits_sql, reports, reports_sql, research, research_sql, steps, steps_sql, storage, storage_sql
 from tests.compare import diff_rows, duckdb_rows
 
 CASES = {
@@ -49,6 +49,10 @@ CASES = {
     "arrival_paths": (audits.run_arrival_paths, audits_sql.ARRIVAL_PATHS_SQL),
     "event_dedup": (audits.run_event_dedup, audits_sql.EVENT_DEDUP_SQL),
     "event_error_counts": (audits.run_event_error_counts, audits_sql.EVENT_ERROR_COUNTS_SQL),
+    "market_beta": (research.run_market_beta, research_sql.MARKET_BETA_SQL),
+    "watchlist_index": (research.run_watchlist_index, research_sql.WATCHLIST_INDEX_SQL),
+    "quality_monitor": (research.run_quality_monitor, research_sql.QUALITY_MONITOR_SQL),
+    "landing_reconciliation": (research.run_landing_reconciliation, research_sql.LANDING_RECONCILIATION_SQL),
     "days_to_refresh": (audits.run_days_to_refresh, audits_sql.DAYS_TO_REFRESH_SQL),
 }
 
@@ -78,6 +82,8 @@ STORED = {
     "backfill_ingest": (storage.run_backfill_ingest, storage_sql.BACKFILL_INGEST_SQL),
     "refined_layout_choice": (storage.run_refined_layout, reports_sql.REFINED_BARS_SQL),
     "refine_incremental": (storage.run_refine_incremental, reports_sql.REFINED_SINCE_SQL),
+    "trusted_refined": (research.run_trusted_refined, research_sql.TRUSTED_REFINED_SQL),
+    "market_history": (research.run_market_history, research_sql.MARKET_HISTORY_SQL),
     "arrival_ledger": (storage.run_arrival_ledger, storage_sql.ARRIVAL_LEDGER_SQL),
     "quarantine_bad_rows": (storage.run_quarantine_bad_rows, audits_sql.QUARANTINE_BAD_ROWS_SQL),
 }

@@ -17,6 +17,7 @@ from marketbars.streaming import (
     landing_counts,
     new_raw_files,
     refine_on_arrival,
+    refresh_from_notifications,
     stream_landing_counts,
     stream_new_files,
     upsert_raw_bars,
@@ -136,6 +137,30 @@ def test_landing_counts(spark):
     assert _rows(landing_counts(spark, ws.path("landed"))) == _rows(want)
 
 
+def test_notifications_set_off_the_refresh(spark):
+    ws = Workspace(spark, "test-notified")
+    files, landing = _files(), _local(ws.path("landing"))
+    os.makedirs(landing, exist_ok=True)
+    feed = feed_frame(spark, [r for rows in files.values() for r in rows])
+    tables = {k: ws.table(k) for k in ("raw", "refined", "ledger")}
+    paths = {k: ws.path(k) for k in ("raw", "refined", "ledger", "log", "errors")}
+    # Notifications made up for the test: two records in one, a late correction, one again, cut-off text.
+    record = '{"s3": {"bucket": {"name": "lake"}, "object": {"key": "%s"}}}'
+    keys, t = [*files], dt.datetime(2026, 1, 2, 6, 0)
+    payloads = ['{"Records": [%s]}' % ", ".join(record % k for k in keys[i : i + 2]) for i in range(0, 70, 2)]
+    payloads += ['{"Records": [%s]}' % (record % "raw/late/fix-1.parquet"), payloads[3], '{"Records": [']
+    schema = pa.schema([("event_id", pa.int64()), ("received_at", pa.timestamp("us")), ("payload", pa.string())])
+    for part in (0, 1):
+        rows = [dict(zip(schema.names, (i, t, p))) for i, p in enumerate(payloads) if i % 2 == part]
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), os.path.join(landing, f"events-{part}.parquet"))
+        refresh_from_notifications(spark, landing, feed, tables, paths, ws.path("ckpt")).awaitTermination()
+    notified = {*keys[:70], "raw/late/fix-1.parquet"}
+    expected = refine(load_raw_bars(feed.where(F.col("source_file").isin(notified))))
+    assert _rows(spark.table(tables["refined"]).select(*names(REFINED_BARS))) == _rows(expected)
+    assert {r["path"] for r in spark.table(tables["ledger"]).collect()} == notified
+    assert spark.read.parquet(paths["errors"]).count() == 1
+
+
 def test_new_raw_files_reported_once(spark):
     ws = Workspace(spark, "test-new-files")
     landing = _local(ws.path("landing"))
