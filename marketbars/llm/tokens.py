@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -10,10 +11,18 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 # Words kept with their ids in each Python worker; beyond that it starts afresh.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 # A single space before other text begins a new piece in byte-level tokenizers, so a
 # text may be cut there and its parts encoded apart.
 _CUT = re.compile(r"(?= \S)")
+# Where a space has no other text after it.
+_LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
+# These never share a piece with a letter before them.
+_MARKS = ".,;:!?"
+# Byte-level models spell bytes as characters: printing ones as themselves, the others
+# in order from character 256 on.
+_PRINTING = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_SPELLING = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTING)}
 
 
 class Encoder(dict):
@@ -32,10 +41,21 @@ class Encoder(dict):
 
     def parts(self, text: str) -> list[str]:
         """Parts that the tokenizer encodes as it would within the text."""
-        return _CUT.split(text) if self.apart else [text]
+        if not self.apart:
+            return [text]
+        if "\0" in text or _LOOSE_SPACE.search(text):
+            return _CUT.split(text)
+        return text.replace(" ", "\0 ").split("\0")  # the same cuts, faster
 
     def encoded(self, part: str) -> bytes:
-        return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, np.uint32).tobytes()
+        stem = part.rstrip(_MARKS)
+        if self.apart and stem[1:].isalpha():
+            if stem != part:
+                return self[stem] + self[part[len(stem) :]]
+            if part[0] == " " or part[0].isalpha():  # one piece: only the model is needed
+                spelled = part.encode().decode("latin-1").translate(_SPELLING)
+                return array("I", [token.id for token in self.tokenizer.model.tokenize(spelled)]).tobytes()
+        return array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, part: str) -> bytes:
         if len(self) >= CACHED_WORDS:
