@@ -1,6 +1,8 @@
 """Plan shapes the jobs rely on to scale: map-side reduction before shuffles,
 one shuffle per stage, partial top-k, checked broadcasts, no Python evaluation."""
 
+import re
+
 import pytest
 
 from marketbars.operators.market import daily_volume_leaders
@@ -46,3 +48,28 @@ def test_small_symbol_list_is_broadcast(spark, data_root):
 def test_no_python_evaluation(spark, data_root, job):
     plan = _plan(job(spark, f"{data_root}/sf0.001"))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+
+
+def _optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"), [(audits.run_quality_rule_counts, 1), (audits.run_symbol_coverage, 2), (audits.run_bar_gaps, 2)]
+)
+def test_number_of_feed_scans(spark, data_root, job, scans):
+    assert _optimized(job(spark, f"{data_root}/sf0.001")).count("Relation [") == scans
+
+
+@pytest.mark.parametrize("job", [reports.run_day_filter, reports.run_day_range_filter])
+def test_later_days_are_cut_below_window_and_deduplication(spark, data_root, job):
+    lines = _optimized(job(spark, f"{data_root}/sf0.001")).splitlines()
+    cut = next(i for i, line in enumerate(lines) if "Filter" in line and re.search(r"date#\d+ < 2026-01-", line))
+    assert any("Window [" in line for line in lines[:cut])
+    assert any("Aggregate" in line and "max(" in line for line in lines[:cut])
+
+
+def test_latest_day_is_cut_below_the_deduplication(spark, data_root):
+    lines = _optimized(reports.run_latest_session(spark, f"{data_root}/sf0.001")).splitlines()
+    kinds = [line.strip(" :+-").split(" ")[0] for line in lines]
+    assert kinds.index("Aggregate") < kinds.index("Join")
