@@ -53,12 +53,14 @@ UNREAD = frozenset(
 UNREAD_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
 # Words in a class or id that name such a part.
 UNREAD_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar aside widget nav navbar "
-    "navigation menu breadcrumb breadcrumbs header masthead footer cookie cookies consent gdpr notice alert popup modal overlay "
-    "newsletter subscribe subscription signup login share sharing social related recommended comment comments commentlist "
-    "disqus respond reply replies pagination pager toolbar search form".split()
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar aside nav navbar "
+    "navigation menu breadcrumb breadcrumbs masthead footer cookie cookies consent gdpr notice alert popup modal newsletter "
+    "subscribe subscription signup login share sharing social related recommended comment comments commentlist disqus respond "
+    "reply replies pagination pager toolbar".split()
 )
-_NAME = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
+# A header names the site, unless it belongs to one of these: then it holds the title.
+TITLED = frozenset("article entry post story content".split())
+_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACE = re.compile(r"\s+")
 _NUMBER = re.compile(r"\d+")
 # Elements nested deeper than this lie beside one another.
@@ -87,8 +89,12 @@ def _is_unread(tag: str, attributes: dict[str, str | None], inside: set[str]) ->
         return True
     if tag in ("html", "body", "article", "main"):
         return False
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    return any(x.lower() in UNREAD_NAMES for x in _NAME.findall(names))
+    if "display:none" in (attributes.get("style") or "").replace(" ", "").lower():
+        return True
+    text = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+    # sideBar is read as sidebar too, and adBox as ad and box.
+    names = {*re.split("[^a-z]+", text.lower()), *map(str.lower, _NAME.findall(text))}
+    return not names.isdisjoint(UNREAD_NAMES) or "header" in names and names.isdisjoint(TITLED) and "article" not in inside
 
 
 class _TreeBuilder(HTMLParser):

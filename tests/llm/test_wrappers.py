@@ -33,3 +33,11 @@ def test_odd_pages(spark):
     found = sorted((r["page_id"], r["text"]) for r in extract_text(frame).collect())
     assert found == [(0, ""), (1, ""), (2, "plain text"), (2, "plain text"), (3, "cut off"), (4, "deep"), (5, ""), (6, "stray"), (7, "<p> é x")]
     assert extract_text(frame.limit(0)).count() == 0
+
+
+def test_parts_are_known_by_their_names():
+    page = "<div class='article-header'><h1>Title</h1></div><p>Text</p><div class='{}'>no text</div>"
+    for name in ("sideBar", "adBox", "cookie-notice", "site-header", "x comments-area"):
+        assert main_text(page.format(name), []) == "Title\nText", name
+    for name in ("long-form", "shadow", "body"):
+        assert main_text(page.format(name), []) == "Title\nText\nno text", name
