@@ -3,12 +3,14 @@
 from marketbars.functions.columns import (
     all_missing,
     any_missing,
+    correlation,
     day_key,
     day_key_int,
     day_of,
     is_missing,
     nan_to_null,
     pct_change,
+    varies,
     weekday_number,
 )
 from marketbars.functions.urls import decode_object_key, storage_path
@@ -16,6 +18,7 @@ from marketbars.functions.urls import decode_object_key, storage_path
 __all__ = [
     "all_missing",
     "any_missing",
+    "correlation",
     "day_key",
     "day_key_int",
     "day_of",
@@ -24,5 +27,6 @@ __all__ = [
     "nan_to_null",
     "pct_change",
     "storage_path",
+    "varies",
     "weekday_number",
 ]

@@ -58,3 +58,16 @@ def pct_change(current: str | Column, previous: str | Column) -> Column:
     """
     cur, prev = _col(current), _col(previous)
     return F.try_divide(cur - prev, prev) * F.lit(100.0)
+
+
+def varies(c: str | Column) -> Column:
+    """Aggregate: whether a column has different values.
+
+    Its extremes tell; a variance merged from partial results is not exactly zero.
+    """
+    return F.min(c) < F.max(c)
+
+
+def correlation(x: Column, y: Column) -> Column:
+    """Aggregate: Pearson correlation of pairs, NULL if either column never varies."""
+    return F.when(varies(x) & varies(y), F.covar_pop(x, y) / (F.stddev_pop(x) * F.stddev_pop(y)))

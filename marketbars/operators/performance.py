@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.functions import pct_change
+from marketbars.functions import correlation, pct_change, varies
 from marketbars.operators.indicators import symbol_window
 from marketbars.operators.ranking import top_k
 from marketbars.operators.sessions import between_days
@@ -63,7 +63,7 @@ def return_risk(refined: DataFrame) -> DataFrame:
     Equal changes have deviation 0 exactly; merged partial results would leave a rest.
     """
     r = F.col("pct_change_1")
-    spread = F.when(F.min(r) == F.max(r), F.lit(0.0)).otherwise(F.stddev_samp(r))
+    spread = F.when(varies(r), F.stddev_samp(r)).otherwise(F.lit(0.0))
     stats = refined.groupBy("symbol").agg(
         F.count(r).alias("n_returns"),
         F.avg(r).alias("mean_return"),
@@ -75,17 +75,15 @@ def return_risk(refined: DataFrame) -> DataFrame:
 def price_volume_correlation(refined: DataFrame) -> DataFrame:
     """Per symbol, Pearson correlation of close and volume over bars holding both.
 
-    NULL with fewer than two pairs or a constant series, which its extremes tell: the
-    variance merged from partial results is not exactly zero.
+    NULL with fewer than two pairs or a constant series.
     """
     both = F.col("close_price").isNotNull() & F.col("traded_volume").isNotNull()
     x = F.when(both, F.col("close_price"))
     y = F.when(both, F.col("traded_volume"))
-    stats = refined.groupBy("symbol").agg(
+    return refined.groupBy("symbol").agg(
         F.count_if(both).alias("pairs"),
-        F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)), F.corr(x, y)).alias("correlation"),
+        correlation(x, y).alias("correlation"),
     )
-    return stats
 
 
 def indexed_close(refined: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketbars.functions import correlation, varies
+
 PRICES = ("open", "high", "low", "close")
 
 
@@ -37,12 +39,11 @@ def market_beta(refined: DataFrame) -> DataFrame:
     market = refined.groupBy("day_key").agg(F.avg(change).alias("_market"))
     days = refined.select("symbol", "day_key", "pct_change_1").join(market, "day_key")
     at_change = F.when(change.isNotNull(), F.col("_market"))
-    moves = lambda x: F.min(x) < F.max(x)
-    beta = F.when(moves(change), F.covar_pop(change, at_change) / F.var_pop(at_change)).otherwise(F.lit(0.0))
+    beta = F.when(varies(change), F.covar_pop(change, at_change) / F.var_pop(at_change)).otherwise(F.lit(0.0))
     return days.groupBy("symbol").agg(
         F.count(change).alias("n_days"),
-        F.when(moves(at_change), beta).alias("beta"),
-        F.when(moves(at_change) & moves(change), F.corr(change, at_change)).alias("market_correlation"),
+        F.when(varies(at_change), beta).alias("beta"),
+        correlation(change, at_change).alias("market_correlation"),
     )
 
 
