@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketbars.operators import analytics
 from marketbars.operators.cleaning import latest_version
 from marketbars.operators.events import arrival_paths, reconcile_landings
+from marketbars.operators.known import refined_as_known
 from marketbars.operators.quality import quality_monitor, validate_rows
 from marketbars.operators.trusted import list_index, market_beta, repair_scale
 from marketbars.operators.universe import in_universe
@@ -78,3 +79,7 @@ def run_market_history(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, result in analyses.items():
         result.write.mode("overwrite").parquet(ws.path(name))
     return refined
+
+
+def run_refined_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refined_as_known(read_feed(spark, data_dir), max_lag_days=4)
