@@ -130,14 +130,15 @@ def _windows_at(docs: DataFrame, span: int) -> DataFrame:
     return docs.mapInPandas(parse, "window long, start int, doc_id long")
 
 
-def _sources(rows: DataFrame, key: str) -> DataFrame:
+def _sources(rows: DataFrame, key: str, workspace: Workspace) -> DataFrame:
     """Add to each row whether its key occurs at an earlier place (`copied`).
 
-    The earliest place is aggregated first and only for keys found more than once, so
-    a passage in very many documents is reduced in every task before it is joined back.
+    Every task reduces its rows before the earliest places are brought together. They are
+    stored, so that the join deals both sides out anew and Spark can split the rows of a
+    passage that very many documents share.
     """
     place = F.struct("doc_id", "start")
-    first = rows.groupBy(key).agg(F.min(place).alias("source"))
+    first = stored(rows.groupBy(key).agg(F.min(place).alias("source")), workspace, f"first-{key}")
     return rows.join(first, key).select(rows["*"], (F.col("source") < place).alias("copied"))
 
 
@@ -156,12 +157,12 @@ def repeated_spans(docs: DataFrame, span_words: int = SPAN_WORDS) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")
     )
     stretches = stored(_all_stretches(texts, span_words), workspace, "stretches")
-    anchors = stretches.groupBy("anchor").count().where("count > 1")
+    anchors = stored(stretches.groupBy("anchor").count().where("count > 1").select("anchor"), workspace, "anchors")
     known = stored(stretches.join(anchors, "anchor", "left_semi").drop("anchor"), workspace, "known")
-    judged = stored(_sources(known, "stretch").drop("stretch"), workspace, "judged")
+    judged = stored(_sources(known, "stretch", workspace).drop("stretch"), workspace, "judged")
     ends = judged.where("not copied").groupBy("doc_id").agg(F.collect_set(F.struct("start", "windows")).alias("places"))
     windows = stored(_windows_at(texts.join(ends, "doc_id"), span_words), workspace, "windows")
-    single = _sources(windows, "window").where("copied").select("doc_id", "start", F.lit(1).alias("windows"))
+    single = _sources(windows, "window", workspace).where("copied").select("doc_id", "start", F.lit(1).alias("windows"))
     copied = judged.where("copied").select("doc_id", "start", "windows").unionByName(single)
     span = F.struct("start", (F.col("windows") + (span_words - 1)).alias("words"))
     return stored(copied.groupBy("doc_id").agg(F.collect_set(span).alias("spans")), workspace, "spans")
