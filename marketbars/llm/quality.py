@@ -35,7 +35,7 @@ FEATURES = {
     "capitals": "n_capitals / greatest(word_chars, 1)",
     "exclamations": "n_exclamations / greatest(n_words, 1)",
 }
-# Thresholds tried for each feature: quantiles of the labelled documents.
+# Thresholds tried for each feature lie between quantiles of the labelled documents.
 QUANTILES = 40
 MAX_RULES = 12
 MAX_CONDITIONS = 4
@@ -161,13 +161,19 @@ def _pruned(rule: list[Condition], rows: DataFrame) -> tuple[list[Condition], in
     return max(options, key=lambda x: ((x[1] - x[2]) / max(1, x[1] + x[2]), -len(x[0])))
 
 
+def _between(values: list[float]) -> list[float]:
+    """Thresholds midway between neighbouring values, so that neither lies on the edge."""
+    values = sorted(set(values))
+    return [(a + b) / 2 for a, b in zip(values, values[1:])]
+
+
 def learn_rules(labelled: DataFrame) -> list[list[Condition]]:
     """Learn the decision list from rows with doc_id, the features, and `poor` (1 or 0)."""
     workspace = Workspace(labelled.sparkSession, "quality-rules")
     rows = stored(labelled.withColumn("grown", F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0), workspace, "labelled")
     shares = [i / QUANTILES for i in range(1, QUANTILES)]
     found = rows.agg(*(F.percentile_approx(f, shares, 10_000).alias(f) for f in FEATURES)).first()
-    cuts = {f: sorted(set(found[f])) for f in FEATURES if found[f]}
+    cuts = {f: _between(found[f]) for f in FEATURES if found[f]}
     rules: list[list[Condition]] = []
     while cuts and len(rules) < MAX_RULES:
         rule: list[Condition] = []

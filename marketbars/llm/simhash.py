@@ -5,6 +5,10 @@ one of their segments, if there are more than `distance / 2` segments. So each
 fingerprint is indexed under every segment with every single bit left out: equal
 keys bring such fingerprints together, and the full bit distance is then checked.
 Fewer, longer segments than exact segment matching needs make the keys selective.
+
+Only distinct fingerprints are indexed. So a key holds few of them however many copies
+there are, and near copies of one text, which all lie within a few bits of each other,
+are linked in about one comparison each.
 """
 
 from __future__ import annotations

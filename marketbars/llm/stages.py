@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from marketbars.session import Workspace
+from marketbars.session import Workspace, setting
 
 # Spark then deletes a job's shuffle files as soon as its output is written, so a job
 # of several passes needs the disk of its largest pass only.
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SHUFFLE_CLEANUP = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def stored(df: DataFrame, workspace: Workspace, name: str) -> DataFrame:
@@ -17,11 +17,6 @@ def stored(df: DataFrame, workspace: Workspace, name: str) -> DataFrame:
     Later passes start from the files: they repeat none of the work, and a lost
     executor costs only its running tasks.
     """
-    spark = df.sparkSession
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(df.sparkSession, *SHUFFLE_CLEANUP):
         df.write.parquet(workspace.path(name))
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(workspace.path(name))
+    return df.sparkSession.read.schema(df.schema).parquet(workspace.path(name))
