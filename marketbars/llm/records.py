@@ -123,22 +123,21 @@ def read_records(index: DataFrame, workspace: Workspace, with_ids: bool = True)
         store, root = _store(folder)
         for frame in frames:
             for at in range(0, len(frame), 500):
-                found = _read(store, root, frame.iloc[at : at + 500])
-                yield found if with_ids else found.assign(ids=None)
+                yield _read(store, root, frame.iloc[at : at + 500], with_ids)
 
     return index.select("shard", "offset", "size", "first_token").mapInPandas(
         read, "doc_id long, shard string, first_token long, n_tokens long, ids_crc32 long, ids binary"
     )
 
 
-def _read(store: FileSystem, root: str, frame: pd.DataFrame) -> pd.DataFrame:
+def _read(store: FileSystem, root: str, frame: pd.DataFrame, with_ids: bool) -> pd.DataFrame:
     rows, files = [], {}
     for row in frame.itertuples():
         if row.shard not in files:
             files[row.shard] = store.open_input_file(f"{root}/{row.shard}")
         doc_id, ids = unframed(files[row.shard].read_at(row.size, row.offset))
         data = ids.astype("<u4").tobytes()
-        rows.append((doc_id, row.shard, row.first_token, len(ids), zlib.crc32(data), data))
+        rows.append((doc_id, row.shard, row.first_token, len(ids), zlib.crc32(data), data if with_ids else None))
     for file in files.values():
         file.close()
     return pd.DataFrame(rows, columns=["doc_id", "shard", "first_token", "n_tokens", "ids_crc32", "ids"])

@@ -11,14 +11,12 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 # Words kept with their ids in each Python worker; beyond that it starts afresh.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 2_000_000
 # A single space before other text begins a new piece in byte-level tokenizers, so a
 # text may be cut there and its parts encoded apart.
 _CUT = re.compile(r"(?= \S)")
 # Where a space has no other text after it.
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
-# These never share a piece with a letter before them.
-_MARKS = ".,;:!?"
 # Byte-level models spell bytes as characters: printing ones as themselves, the others
 # in order from character 256 on.
 _PRINTING = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -28,6 +26,9 @@ _SPELLING = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in
 class Encoder(dict):
     """Token ids of whole texts; maps the parts met so far to their ids, as bytes."""
 
+    # These never share a token with a letter before them, so a word's ids serve with any.
+    marks = ".,;:!?"
+
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
@@ -48,16 +49,16 @@ class Encoder(dict):
         return text.replace(" ", "\0 ").split("\0")  # the same cuts, faster
 
     def encoded(self, part: str) -> bytes:
-        stem = part.rstrip(_MARKS)
-        if self.apart and stem[1:].isalpha():
-            if stem != part:
-                return self[stem] + self[part[len(stem) :]]
-            if part[0] == " " or part[0].isalpha():  # one piece: only the model is needed
-                spelled = part.encode().decode("latin-1").translate(_SPELLING)
-                return array("I", [token.id for token in self.tokenizer.model.tokenize(spelled)]).tobytes()
+        if self.apart and part[1:].isalpha() and (part[0] == " " or part[0].isalpha()):
+            # A single piece: the model alone gives its tokens.
+            spelled = part.encode().decode("latin-1").translate(_SPELLING)
+            return array("I", [token.id for token in self.tokenizer.model.tokenize(spelled)]).tobytes()
         return array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, part: str) -> bytes:
+        word = part.rstrip(self.marks)
+        if self.apart and word != part and word[-1:].isalpha():
+            return self[word] + self[part[len(word) :]]
         if len(self) >= CACHED_WORDS:
             self.clear()
         found = self.encoded(part)
@@ -73,6 +74,8 @@ class Encoder(dict):
 class SpanEncoder(Encoder):
     """The same for the characters that each token covers."""
 
+    marks = ""  # places depend on what comes before
+
     def encoded(self, part: str) -> bytes:
         return np.array(self.tokenizer.encode(part, add_special_tokens=False).offsets, np.int32).tobytes()
 
