@@ -2,9 +2,9 @@
 
 Pages of one host are filled into one template. A few pages of each host are aligned by
 simple tree matching: nodes that agree are the template, and those whose text differs
-are its slots. The wrapper is the path to the deepest node that holds most of the
-varying text. It is then looked up in every page of the host; a page that doesn't have
-it, or the only page of a host, is judged by its own text.
+are its slots. The wrapper is the path to the deepest node that holds all the varying text,
+with the template's texts beside that path. In every page of the host only those texts
+are left out, so a headline or a section that stands beside the path is kept.
 
 Parts that say what they are by tag, role, class or id (menus, footers, adverts,
 comments, forms...) are left out wherever they stand.
@@ -25,9 +25,8 @@ from marketbars.llm.stages import stored
 from marketbars.llm.urls import host_and_path
 from marketbars.session import Workspace
 
-# Pages aligned for each host, and the part of the varying text that the content node holds.
+# Pages aligned for each host.
 SAMPLE_PAGES = 4
-CONTENT_SHARE = 0.6
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end a block of text where they start and end.
@@ -213,51 +212,79 @@ def aligned(one: Shape, other: Shape) -> tuple[int, list[tuple[Shape, Shape]]]:
     return size + 1, [(one, other), *pairs]
 
 
-def _content_path(node: Shape, varying: dict[int, int]) -> list[str]:
-    """Labels down to the deepest node that holds most of the varying text."""
+def _content_path(node: Shape, varying: set[int]) -> list[str]:
+    """Labels down to the deepest node that holds all the varying text."""
 
-    def total(x: Shape) -> int:
-        return varying.get(id(x), 0) + sum(map(total, x.children))
+    def varies(x: Shape) -> bool:
+        return id(x) in varying or any(map(varies, x.children))
 
-    path, least = [], CONTENT_SHARE * total(node)
-    while least:
-        inner = next((x for x in node.children if total(x) >= least), None)
-        if inner is None or inner.label.split(" ")[0] not in CONTAINERS:
+    path = []
+    while id(node) not in varying:
+        inner = [x for x in node.children if varies(x)]
+        if len(inner) != 1 or inner[0].label.split(" ")[0] not in CONTAINERS:
             break
-        path.append(inner.label)
-        node = inner
+        node = inner[0]
+        path.append(node.label)
     return path
 
 
-def wrapper(pages: list[str]) -> list[str]:
-    """The path to the content node of pages filled into one template."""
-    shapes = [shape([parsed(html)]) for html in dict.fromkeys(pages)]
+def _pieces(node: Node, label: str) -> list[Node]:
+    """A node's parts in order: those with the label, and what stands between them in nodes without one."""
+    found = [Node("")]
+    for part in node.parts:
+        if isinstance(part, Node) and part.label == label and not part.unread:
+            found += [part, Node("")]
+        else:
+            found[-1].parts.append(part)
+    return found
+
+
+def wrapper(pages: list[str]) -> list[list[str]]:
+    """The way to the content node of pages filled into one template.
+
+    Every step is a label, followed by the template's texts beside the nodes that have it.
+    """
+    trees = [parsed(html) for html in dict.fromkeys(pages)]
+    shapes = [shape([tree]) for tree in trees]
     first = shapes[0]
-    varying: dict[int, int] = {}
+    varying: set[int] = set()
     for other in shapes[1:]:
-        for mine, theirs in aligned(first, other)[1]:
-            if mine.text != theirs.text:
-                varying[id(mine)] = max(varying.get(id(mine), 0), len(mine.text) + len(theirs.text))
+        pairs = aligned(first, other)[1]
+        met = {id(x) for pair in pairs for x in pair}
+        for mine, theirs in pairs:
+            # What only one of the pages has varies too.
+            if mine.text != theirs.text or any(x.size for x in (*mine.children, *theirs.children) if id(x) not in met):
+                varying.add(id(mine))
     if not varying:  # a single page, or pages that differ in nothing that is read
         steps = [first]
         while steps:
             at = steps.pop()
-            varying[id(at)] = len(at.text)
+            if at.text:
+                varying.add(id(at))
             steps += at.children
-    return _content_path(first, varying)
+    way, nodes = [], [trees[0]]
+    for label in _content_path(first, varying) if varying else []:
+        pieces = [x for node in nodes for x in _pieces(node, label)]
+        way.append([label, *dict.fromkeys(text for x in pieces if x.label != label for text in blocks(x))])
+        nodes = [x for x in pieces if x.label == label]
+    return way
+
+
+def _content(node: Node, way: list[list[str]]) -> list[str]:
+    """The blocks inside a node, without the template's texts beside the way."""
+    if not way:
+        return blocks(node)
+    label, *template = way[0]
+    found = []
+    for piece in _pieces(node, label):
+        found += _content(piece, way[1:]) if piece.label == label else [x for x in blocks(piece) if x not in template]
+    return found
 
 
-def main_text(html: str | None, path: list[str]) -> str:
-    """The text at the wrapper's path, or at the page's own where it lacks that one."""
+def main_text(html: str | None, way: list[list[str]]) -> str:
+    """The text of a page without its template's, or all its reading text if that leaves none."""
     root = parsed(html)
-    for labels in (path, None):
-        nodes = [root]
-        for label in labels if labels is not None else wrapper([html or ""]):
-            nodes = [x for node in nodes for x in node.nodes() if x.label == label and not x.unread]
-        text = "\n".join(x for node in nodes for x in blocks(node))
-        if text:
-            return text
-    return ""
+    return "\n".join(_content(root, way) or blocks(root))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -270,7 +297,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     workspace = Workspace(pages.sparkSession, "page-text")
     rows = pages.where("page_id is not null").select("page_id", "url", "html", host_and_path(F.col("url"))[0].alias("host"))
 
-    @F.pandas_udf("array<string>")
+    @F.pandas_udf("array<array<string>>")
     def learn(samples: pd.Series) -> pd.Series:
         return pd.Series([wrapper(list(sample)) for sample in samples])
 
@@ -279,11 +306,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
     ranked = rows.where("html is not null").select("host", "html", F.xxhash64("html").alias("hash"))
     piles = ranked.groupBy("host", F.pmod("hash", F.lit(SAMPLE_PAGES)).alias("pile"))
     samples = piles.agg(F.min_by("html", "hash").alias("html")).groupBy("host").agg(F.sort_array(F.collect_list("html")).alias("sample"))
-    wrappers = stored(samples.select("host", learn("sample").alias("path")), workspace, "wrappers")
+    wrappers = stored(samples.select("host", learn("sample").alias("way")), workspace, "wrappers")
 
     @F.pandas_udf("string")
-    def extract(html: pd.Series, path: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, [] if p is None else list(p)) for h, p in zip(html, path)], dtype=object)
+    def extract(html: pd.Series, way: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h, [] if w is None else list(w)) for h, w in zip(html, way)], dtype=object)
 
-    text = extract("html", "path").alias("text")
+    text = extract("html", "way").alias("text")
     return rows.join(wrappers, "host", "left").select("page_id", "url", text).withColumn("n_chars", F.length("text").cast("long"))

@@ -26,6 +26,24 @@ def test_constant_parts_outside_the_slot_are_template():
     assert main_text(pages[0], wrapper(pages)) == "Text {0} about {0}, {0} and {0}".format("a" * 20)
 
 
+def test_headline_intro_and_sections_beside_the_body_are_kept():
+    page = """<body><div>Welcome to this site</div><article><h1>Title {0}</h1><div class='intro'>Intro {0}</div>
+<div class='entry-content'><p>{1}</p></div>{2}</article></body>"""
+    pages = [page.format(x, f"Long text about {x}. " * 20, "") for x in "abc"]
+    # Only the last page, which the wrapper is not learned from, has one more section.
+    pages.append(page.format("d", "Text", "<section>More</section>"))
+    way = wrapper(pages[:3])
+    assert main_text(pages[0], way) == "Title a\nIntro a\n" + ("Long text about a. " * 20).strip()
+    assert main_text(pages[3], way) == "Title d\nIntro d\nText\nMore"
+
+
+def test_text_beside_the_only_varying_node_is_kept_where_it_is_not_the_templates():
+    page = "<body><div>{0}</div><div class='x'><p>Text {1}</p></div></body>"
+    way = wrapper([page.format("Welcome", x) for x in "abc"])
+    assert main_text(page.format("Welcome", "d"), way) == "Text d"
+    assert main_text(page.format("Intro", "d"), way) == "Intro\nText d"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text", "<p>cut off <a href='x", "<b>" * 3_000 + "deep", "<div><footer>only</footer></div>", "</p></div><td>stray", "&lt;p&gt; &#233;&nbsp;x"]
     rows = [(i, None if i % 2 else "http://h/", html, "taken") for i, html in enumerate(pages)] + [(2, "http://h/", "plain text", "taken")]
