@@ -1,10 +1,10 @@
-"""The main text of web pages, found by a wrapper learned for each host.
+"""The main text of web pages, found by a wrapper learned for each template of a host.
 
-Pages of one host are filled into one template. A few pages of each host are aligned by
-simple tree matching: nodes that agree are the template, and those whose text differs
+Pages of one host are filled into one or more templates, told apart by their tree of
+containers. A few pages of each template are aligned by simple tree matching: nodes that agree are the template, and those whose text differs
 are its slots. The wrapper is the path to the deepest node that holds all the varying text,
-with the template's texts beside that path. In every page of the host only those texts
-are left out, so a headline or a section that stands beside the path is kept.
+with the template's texts beside that path. In every page of the template only those are
+left out, so a headline or a section that stands beside the path is kept.
 
 Parts that say what they are by tag, role, class or id (menus, footers, adverts,
 comments, forms...) are left out wherever they stand.
@@ -13,6 +13,7 @@ comments, forms...) are left out wherever they stand.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -25,7 +26,7 @@ from marketbars.llm.stages import stored
 from marketbars.llm.urls import host_and_path
 from marketbars.session import Workspace
 
-# Pages aligned for each host.
+# Pages aligned for each template: an even number.
 SAMPLE_PAGES = 4
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -64,6 +65,8 @@ _SPACE = re.compile(r"\s+")
 _NUMBER = re.compile(r"\d+")
 # Elements nested deeper than this lie beside one another.
 MAX_DEPTH = 200
+_CONTAINER_TAG = re.compile(rf"<(/?)({'|'.join(sorted(CONTAINERS))})(?![\w:-])([^>]*)", re.IGNORECASE)
+_ID_OR_CLASS = re.compile(r"""(?<![\w-])(?:id|class)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 # A tag that the end of a cut-off page left open.
 _CUT_TAG = re.compile(r"<[A-Za-z/!?][^<>]*\Z")
 
@@ -143,6 +146,27 @@ def parsed(html: str | None) -> Node:
     return builder.root
 
 
+def template_key(html: str | None) -> int:
+    """A hash of the page's tree of containers, with equal ones inside the same parent taken once.
+
+    Only tags are read, which is much faster than building the tree.
+    """
+    open_tags, found = [("", 0)], set()
+    for end, tag, attributes in _CONTAINER_TAG.findall(html or ""):
+        tag = tag.lower()
+        if end:
+            at = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), None)
+            if at:
+                del open_tags[at:]
+            continue
+        names = _NUMBER.sub("0", " ".join(x.strip("\"'") for x in _ID_OR_CLASS.findall(attributes)))
+        path = zlib.crc32(f"/{tag} {names}".encode("utf-8", "replace"), open_tags[-1][1])
+        found.add(path)
+        if len(open_tags) < MAX_DEPTH:
+            open_tags.append((tag, path))
+    return zlib.crc32(repr(sorted(found)).encode()) << 16 | len(found) & 0xFFFF
+
+
 def blocks(node: Node) -> list[str]:
     """The reading text inside a node: one string for each block, white space as single spaces."""
     found, line = [], []
@@ -287,30 +311,48 @@ def main_text(html: str | None, way: list[list[str]]) -> str:
     return "\n".join(_content(root, way) or blocks(root))
 
 
+def _sampled(pages: DataFrame, *keys: str) -> DataFrame:
+    """(keys, sample): up to `SAMPLE_PAGES` different pages for the keys, and two at least where there are two.
+
+    Pages are dealt by hash into piles, and those with the least and greatest hash of a
+    pile are taken. Every task reduces its rows first, so keys with very many pages send few.
+    """
+    ranked = pages.select(*keys, "html", F.xxhash64("html").alias("hash"))
+    piles = ranked.groupBy(*keys, F.pmod("hash", F.lit(SAMPLE_PAGES // 2)).alias("pile"))
+    ends = piles.agg(F.array(F.min_by("html", "hash"), F.max_by("html", "hash")).alias("ends"))
+    return ends.groupBy(*keys).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("ends")))).alias("sample"))
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """Extract the main text of every page (page_id, url, html).
 
     Returns page_id, url, text (blocks joined by line feeds; empty if there is none, or
-    the html is null) and n_chars. Pages without a host share one wrapper. The wrapper
-    is learned from `SAMPLE_PAGES` pages of a host, chosen by a hash of their html.
+    the html is null) and n_chars. Pages without a host count as one host's. A wrapper is
+    learned for every template of a host; a page that is alone in its template has the
+    wrapper of all the host's templates.
     """
     workspace = Workspace(pages.sparkSession, "page-text")
-    rows = pages.where("page_id is not null").select("page_id", "url", "html", host_and_path(F.col("url"))[0].alias("host"))
+
+    @F.pandas_udf("long")
+    def template(html: pd.Series) -> pd.Series:
+        return pd.Series([template_key(x) for x in html], dtype="int64")
 
     @F.pandas_udf("array<array<string>>")
     def learn(samples: pd.Series) -> pd.Series:
         return pd.Series([wrapper(list(sample)) for sample in samples])
 
-    # Dealt by hash into one pile for each page wanted; the least hash of a pile is taken.
-    # Every task reduces its rows first, so a host with very many pages sends few.
-    ranked = rows.where("html is not null").select("host", "html", F.xxhash64("html").alias("hash"))
-    piles = ranked.groupBy("host", F.pmod("hash", F.lit(SAMPLE_PAGES)).alias("pile"))
-    samples = piles.agg(F.min_by("html", "hash").alias("html")).groupBy("host").agg(F.sort_array(F.collect_list("html")).alias("sample"))
-    wrappers = stored(samples.select("host", learn("sample").alias("way")), workspace, "wrappers")
-
     @F.pandas_udf("string")
     def extract(html: pd.Series, way: pd.Series) -> pd.Series:
         return pd.Series([main_text(h, [] if w is None else list(w)) for h, w in zip(html, way)], dtype=object)
 
+    host = host_and_path(F.col("url"))[0].alias("host")
+    rows = pages.where("page_id is not null").select("page_id", "url", "html", host, template("html").alias("template"))
+    samples = stored(_sampled(rows.where("html is not null"), "host", "template"), workspace, "samples")
+    alone = F.size("sample") == 1
+    shared = samples.where(~alone).select("host", "template", learn("sample").alias("way"))
+    of_host = _sampled(samples.select("host", F.explode("sample").alias("html")), "host").select("host", learn("sample").alias("way"))
+    others = samples.where(alone).select("host", "template").join(of_host, "host")
+    wrappers = stored(shared.unionByName(others), workspace, "wrappers")
     text = extract("html", "way").alias("text")
-    return rows.join(wrappers, "host", "left").select("page_id", "url", text).withColumn("n_chars", F.length("text").cast("long"))
+    found = rows.join(wrappers, ["host", "template"], "left").select("page_id", "url", text)
+    return found.withColumn("n_chars", F.length("text").cast("long"))

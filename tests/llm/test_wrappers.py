@@ -44,6 +44,19 @@ def test_text_beside_the_only_varying_node_is_kept_where_it_is_not_the_templates
     assert main_text(page.format("Intro", "d"), way) == "Intro\nText d"
 
 
+def test_every_template_of_a_host_has_its_wrapper(spark):
+    common = "<body><div class='wide'><div class='page'><p>Text {0}</p></div></div></body>"
+    rare = """<body><div>Stories of the week</div><div class='wide'><div class='page'><p>Caption {0}</p></div>
+<div class='story'><p>Story {0}</p></div></div></body>"""
+    alone = "<body><div>Stories of the week</div><section><p>Single {0}</p></section></body>"
+    pages = [common.format(i) for i in range(60)] + [rare.format(i) for i in range(60, 63)] + [alone.format(63)]
+    rows = [(i, f"http://host.org/{i}", html) for i, html in enumerate(pages)]
+    found = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(60)] == [f"Text {i}" for i in range(60)]
+    assert [found[i] for i in range(60, 63)] == [f"Caption {i}\nStory {i}" for i in range(60, 63)]
+    assert found[63].endswith("Single 63")
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text", "<p>cut off <a href='x", "<b>" * 3_000 + "deep", "<div><footer>only</footer></div>", "</p></div><td>stray", "&lt;p&gt; &#233;&nbsp;x"]
     rows = [(i, None if i % 2 else "http://h/", html, "taken") for i, html in enumerate(pages)] + [(2, "http://h/", "plain text", "taken")]
