@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -63,7 +64,7 @@ TITLED = frozenset("article entry post story content".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACE = re.compile(r"\s+")
 _NUMBER = re.compile(r"\d+")
-# Elements nested deeper than this lie beside one another.
+# The contents of elements nested deeper than this lie beside one another.
 MAX_DEPTH = 200
 _CONTAINER_TAG = re.compile(rf"<(/?)({'|'.join(sorted(CONTAINERS))})(?![\w:-])([^>]*)", re.IGNORECASE)
 _ID_OR_CLASS = re.compile(r"""(?<![\w-])(?:id|class)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
@@ -82,10 +83,10 @@ class Node:
         return [x for x in self.parts if isinstance(x, Node)]
 
 
-def _is_unread(tag: str, attributes: dict[str, str | None], inside: set[str]) -> bool:
+def _is_unread(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
     if tag in UNREAD or "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return True
-    if tag == "header" and "article" not in inside:
+    if tag == "header" and not in_article:
         return True
     if (attributes.get("role") or "").lower() in UNREAD_ROLES:
         return True
@@ -96,7 +97,7 @@ def _is_unread(tag: str, attributes: dict[str, str | None], inside: set[str]) ->
     text = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
     # sideBar is read as sidebar too, and adBox as ad and box.
     names = {*re.split("[^a-z]+", text.lower()), *map(str.lower, _NAME.findall(text))}
-    return not names.isdisjoint(UNREAD_NAMES) or "header" in names and names.isdisjoint(TITLED) and "article" not in inside
+    return not names.isdisjoint(UNREAD_NAMES) or "header" in names and names.isdisjoint(TITLED) and not in_article
 
 
 class _TreeBuilder(HTMLParser):
@@ -106,15 +107,26 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("")
         self.open = [self.root]
+        # Where the open elements of each tag are in `open`, so that no search depends on the depth.
+        self.places: dict[str, list[int]] = defaultdict(list)
+
+    def _add(self, part: Node | str) -> None:
+        self.open[min(len(self.open), MAX_DEPTH) - 1].parts.append(part)
+
+    def _in_deep_unread(self) -> bool:
+        return len(self.open) > MAX_DEPTH and self.open[-1].unread
 
     def _close(self, tags: set[str], scopes: frozenset[str]) -> None:
         """End the innermost open element of these kinds, with all inside it."""
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag in tags:
-                del self.open[at:]
-                return
-            if self.open[at].tag in scopes:
-                return
+        at = max((self.places[x][-1] for x in tags if self.places[x]), default=0)
+        if not at or at < len(self.open) - 1 and any(self.places[x] and self.places[x][-1] > at for x in scopes):
+            return
+        closed = self.open[at:]
+        del self.open[at:]
+        for node in closed:
+            self.places[node.tag].pop()
+        if at >= MAX_DEPTH and any(x.tag in BLOCKS for x in closed):
+            self._add(Node("div"))  # parts the block's text from what follows
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
@@ -123,9 +135,10 @@ class _TreeBuilder(HTMLParser):
             self._close(CLOSES[tag], SCOPES - CLOSES[tag])
         attributes = dict(attrs)
         label = _NUMBER.sub("0", " ".join(x for x in (tag, attributes.get("id"), attributes.get("class")) if x))
-        node = Node(tag, label, _is_unread(tag, attributes, {x.tag for x in self.open}))
-        self.open[-1].parts.append(node)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
+        node = Node(tag, label, _is_unread(tag, attributes, bool(self.places["article"])) or self._in_deep_unread())
+        self._add(node)
+        if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(node)
 
     def handle_startendtag(self, tag, attrs):
@@ -136,7 +149,8 @@ class _TreeBuilder(HTMLParser):
             self._close({tag}, frozenset() if tag in BLOCKS else BLOCKS)
 
     def handle_data(self, data):
-        self.open[-1].parts.append(data)
+        if not self._in_deep_unread():
+            self._add(data)
 
 
 def parsed(html: str | None) -> Node:

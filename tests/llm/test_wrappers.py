@@ -72,3 +72,10 @@ def test_parts_are_known_by_their_names():
         assert main_text(page.format(name), []) == "Title\nText", name
     for name in ("long-form", "shadow", "body"):
         assert main_text(page.format(name), []) == "Title\nText\nno text", name
+
+
+def test_very_deep_elements_are_read_like_others():
+    deep = "<div>" * 250 + "<p>One</p>and<footer><b>no text</b></footer><script>no()</script><p>Two <i>b</i> c</p>" + "</div>" * 250
+    assert main_text(deep, []) == "One\nand\nTwo b c"
+    assert main_text("<div hidden>" + "<div>" * 250 + "</div>" * 250 + "no text</div>Shown", []) == "Shown"
+    assert main_text("<i><div>" + "<b>" * 50_000 + "</i>" * 50_000 + "Text", []) == "Text"
