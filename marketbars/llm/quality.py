@@ -35,7 +35,7 @@ FEATURES = {
     "capitals": "n_capitals / greatest(word_chars, 1)",
     "exclamations": "n_exclamations / greatest(n_words, 1)",
 }
-# Thresholds tried for each feature lie between quantiles of the labelled documents.
+# Thresholds tried for each feature lie between quantiles of the poor and of the good documents.
 QUANTILES = 40
 MAX_RULES = 12
 MAX_CONDITIONS = 4
@@ -167,15 +167,21 @@ def _between(values: list[float]) -> list[float]:
     return [(a + b) / 2 for a, b in zip(values, values[1:])]
 
 
+def _thresholds(rows: DataFrame) -> dict[str, list[float]]:
+    """Thresholds to try for each feature, as fine among few poor documents as among many good ones."""
+    shares = [i / QUANTILES for i in range(1, QUANTILES)]
+    sides = rows.groupBy("poor").agg(*(F.percentile_approx(f, shares, 10_000).alias(f) for f in FEATURES)).collect()
+    cuts = {f: _between([x for side in sides for x in side[f] or []]) for f in FEATURES}
+    return {f: values for f, values in cuts.items() if values}
+
+
 def learn_rules(labelled: DataFrame) -> list[list[Condition]]:
     """Learn the decision list from rows with doc_id, the features, and `poor` (1 or 0)."""
     workspace = Workspace(labelled.sparkSession, "quality-rules")
     rows = stored(labelled.withColumn("grown", F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0), workspace, "labelled")
-    shares = [i / QUANTILES for i in range(1, QUANTILES)]
-    found = rows.agg(*(F.percentile_approx(f, shares, 10_000).alias(f) for f in FEATURES)).first()
-    cuts = {f: _between(found[f]) for f in FEATURES if found[f]}
     rules: list[list[Condition]] = []
-    while cuts and len(rules) < MAX_RULES:
+    # Thresholds follow the documents that are left, so that rarer defects get theirs after common ones.
+    while len(rules) < MAX_RULES and (cuts := _thresholds(rows)):
         rule: list[Condition] = []
         while len(rule) < MAX_CONDITIONS:
             _, condition = _best_condition(rows.where("grown").where(_conjunction(rule)), cuts)

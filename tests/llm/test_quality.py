@@ -42,6 +42,18 @@ def test_learned_rules_part_poor_documents(spark, documents):
     assert sum(r["kept"] == (r["doc_id"] % 4 != 0) for r in judged) >= 594
 
 
+def test_rare_defects_are_learned(spark, documents):
+    rng = random.Random(3)
+    texts = []
+    for i in range(2_000):
+        words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(60)]
+        # One document in fifty has symbols, which no other has.
+        texts.append(" ".join(x + "#" * (i % 50 == 0) for x in words))
+    labels = spark.createDataFrame([(i, int(i % 50 != 0)) for i in range(2_000)], "doc_id long, quality int")
+    judged = judge_quality(documents(texts), labels).collect()
+    assert {r["doc_id"] for r in judged if not r["kept"]} == set(range(0, 2_000, 50))
+
+
 def test_odd_rows(spark, odd_docs):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     judged = judge_quality(odd_docs, labels).collect()
