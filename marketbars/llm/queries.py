@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketbars.llm.attribution import attribute_tokens
 from marketbars.llm.decontaminate import benchmark_hits, contamination
 from marketbars.llm.factors import remove_repeats
+from marketbars.llm.interactions import filter_interactions
 from marketbars.llm.language import detect_languages, learn_languages
 from marketbars.llm.packing import pack_documents
 from marketbars.llm.quality import judge_quality
@@ -112,3 +115,28 @@ def run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_text(read(spark, data_dir, "pages"))
+
+
+def _text_faults(texts: pd.Series) -> pd.DataFrame:
+    """Under 200 words; under half of them distinct; over 2% capitals; any of `#$%&*|`."""
+    found, sign = [], re.compile(rb"[#$%&*|]")
+    for text in texts:
+        text = text or ""
+        coded = text.encode()
+        words = coded.split()  # bytes are split at ASCII white space only
+        capitals = len(coded) - len(coded.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+        few_distinct = 100 * len(set(words)) < 50 * len(words)
+        found.append((len(words) < 200, few_distinct, 100 * capitals > 2 * len(text), sign.search(coded) is not None))
+    return pd.DataFrame(found, columns=["few_words", "repetitive", "capitals", "signs"])
+
+
+def run_filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order.
+
+    A: few words; B: repetitive words; C: many capitals; D: signs; E: a later exact copy.
+    """
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    faults = F.pandas_udf(_text_faults, "few_words boolean, repetitive boolean, capitals boolean, signs boolean")("text")
+    failing = {"A": faults["few_words"], "B": faults["repetitive"], "C": faults["capitals"], "D": faults["signs"]}
+    marked = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    return filter_interactions(docs, failing, "E", F.col("source"), labels, marked)
