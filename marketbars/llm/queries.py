@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketbars.llm.alignment import align_tokens
 from marketbars.llm.attribution import attribute_tokens
 from marketbars.llm.decontaminate import benchmark_hits, contamination
 from marketbars.llm.factors import remove_repeats
@@ -43,6 +44,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def pieces_file() -> str:
+    """The sentence-piece tokenizer of the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def run_benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many words benchmark passages cover, and of which items."""
     hits = benchmark_hits(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
@@ -140,3 +146,10 @@ def run_filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     failing = {"A": faults["few_words"], "B": faults["repetitive"], "C": faults["capitals"], "D": faults["signs"]}
     marked = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
     return filter_interactions(docs, failing, "E", F.col("source"), labels, marked)
+
+
+def run_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how usual their links are."""
+    found = align_tokens(read(spark, data_dir, "documents"), tokenizer_file(), pieces_file(), with_groups=False)
+    numbers = ("n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    return found.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), *numbers)

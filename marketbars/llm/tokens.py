@@ -21,6 +21,8 @@ _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 # in order from character 256 on.
 _PRINTING = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _SPELLING = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTING)}
+# The byte that each of these characters stands for.
+BYTE_OF = {chr(_SPELLING.get(b, b)): b for b in range(256)}
 
 
 class Encoder(dict):
