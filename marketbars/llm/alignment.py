@@ -14,10 +14,8 @@ decode to give the ends.
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -32,51 +30,40 @@ from marketbars.llm.tokens import BYTE_OF
 from marketbars.session import Workspace
 
 # Parts of texts kept with their tokens in each Python worker; beyond that it starts afresh.
-CACHED_PARTS = 400_000
+CACHED_PARTS = 250_000
+# Texts aligned at once, which bounds the memory that the tokenizers' results take.
+TEXTS_AT_ONCE = 100
 # Pairs whose numbers of documents every task gets, the most frequent ones; the others are joined.
 COMMON_PAIRS = 500_000
 
 # How pieces write a space.
 _SPACE = "▁"
-_MARKS = ".,;:!?"
 # A text may be cut before a space that follows other text.
 _CUT = re.compile(r"(?<=\S)(?= )")
 _WIDE_SPACE = re.compile(r"\s ")
 
-# A part's groups as text, its linked pairs, and its numbers of tokens.
-Aligned = tuple[str, bytes, int, int]
-NOTHING: Aligned = ("", b"", 0, 0)
-
-
-def aligned(first: list[int], first_ends: list[int], second: list[int], second_ends: list[int]) -> Aligned:
-    """Groups as `a1,a2|b1;a3|b2,b3` and linked pairs as first id * 2**32 + second id."""
-    groups, links, i, j, i_from, j_from = [], [], 0, 0, 0, 0
-    while i < len(first) and j < len(second):
-        behind = first_ends[i] - second_ends[j]
-        i, j = i + (behind <= 0), j + (behind >= 0)
-        if behind == 0:
-            mine, theirs = first[i_from:i], second[j_from:j]
-            groups.append(f"{','.join(map(str, mine))}|{','.join(map(str, theirs))}")
-            links += [(x << 32) + y for x in mine for y in theirs]
-            i_from, j_from = i, j
-    return ";".join(groups), np.array(links, np.int64).tobytes(), len(first), len(second)
-
 
 class Aligner(dict):
-    """Aligns whole texts; maps the parts met so far to their tokens, or to None if
-    the tokens don't decode to the part."""
+    """Aligns whole texts; maps the parts met so far to their tokens.
+
+    A part's value is its groups as text (`a1,a2|b1;a3|b2,b3;`), its linked pairs (first
+    id * 2**32 + second id, as bytes) and its numbers of tokens, or None if the tokens
+    don't decode to the part.
+    """
 
     def __init__(self, byte_level_path: str, pieces_path: str):
         super().__init__()
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
         self.first = Tokenizer.from_file(byte_level_path)
         self.first.encode_special_tokens = True
-        self.first_bytes = {i: bytes(map(BYTE_OF.get, x)) for x, i in self.first.get_vocab(with_added_tokens=False).items()}
         self.second = SentencePieceProcessor(model_file=pieces_path)
+        entries = self.first.get_vocab(with_added_tokens=False)
+        self.first_bytes = {i: bytes(map(BYTE_OF.get, x)) for x, i in entries.items()}
         pieces = [self.second.id_to_piece(i) for i in range(self.second.vocab_size())]
         self.second_bytes = [
             bytes([int(x[3:5], 16)]) if self.second.is_byte(i) else x.replace(_SPACE, " ").encode() for i, x in enumerate(pieces)
         ]
+        numbers = range(max(len(pieces), self.first.get_vocab_size()))
+        self.written = {sign: np.array([f"{i}{sign}" for i in numbers], object) for sign in ",|;"}
         split = self.first.pre_tokenizer
         # No token of either tokenizer may reach over a cut.
         self.apart = (
@@ -85,8 +72,6 @@ class Aligner(dict):
             and self.first.normalizer is None
             and not any(_SPACE in x.lstrip(_SPACE) for x in pieces)
         )
-        joined = any(a.isalpha() and b in _MARKS for x in pieces for a, b in zip(x, x[1:]))
-        self.marks = _MARKS if self.apart and not joined else ""
 
     def parts(self, text: str) -> list[str]:
         """The text with a space before it, in parts that can be aligned apart."""
@@ -97,65 +82,82 @@ class Aligner(dict):
             return _CUT.split(text)
         return text.replace(" ", "\0 ").split("\0")[1:]  # the same cuts, faster
 
-    def _ends(self, part: str, ids: list[int], coarse: list[int], decoded) -> list[int] | None:
-        """Where each token ends, in bytes, if they decode to the part."""
-        if part.isascii():  # a byte for each character
-            return coarse if coarse and coarse[-1] == len(part) else None
-        found = [decoded[i] for i in ids]
-        return list(accumulate(map(len, found))) if b"".join(found) == part.encode() else None
-
-    def _tokens(self, parts: list[str]) -> list[tuple | None]:
-        """For each part, both tokenizers' ids and where their tokens end."""
-        # The second tokenizer puts a space before a text itself, but makes no token of that alone.
-        spans = self.second.encode([x[1:] for x in parts], return_type="proto", num_threads=1) if parts else []
-        found = []
-        for part, mine, span in zip(parts, self.first.encode_batch(parts, add_special_tokens=False), spans):
-            pieces = span.pieces
-            # Its spans leave out that space.
-            theirs = [x.id for x in pieces] if part != " " else [self.second.piece_to_id(_SPACE)]
-            coarse = [x.end + 1 for x in pieces] if part != " " else [1]
-            ends = self._ends(part, mine.ids, [end for _, end in mine.offsets], self.first_bytes)
-            their_ends = self._ends(part, theirs, coarse, self.second_bytes)
-            found.append(None if ends is None or their_ends is None else (mine.ids, ends, theirs, their_ends))
-        return found
-
-    def learn(self, parts: set[str]) -> None:
-        """Align the parts that aren't known yet."""
-        new = [x for x in parts if x not in self]
-        if len(self) + len(new) > CACHED_PARTS:
-            self.clear()
-            new = list(parts)
-        # A word's tokens are the same with marks after it; " a" stands for any word before them.
-        words = {x: x.rstrip(self.marks) for x in new}
-        words = {x: word if word[-1:].isalpha() else x for x, word in words.items()}
-        tails = {x[len(word) :] for x, word in words.items()} - {""}
-        wanted = list({*words.values()} - self.keys())
-        for part, tokens in zip(wanted, self._tokens(wanted)):
-            self[part] = tokens and aligned(*tokens)
-        after = {"": NOTHING}
-        for tail, (a, a_ends, b, b_ends) in zip(tails, self._tokens([f" a{x}" for x in tails])):
-            i, j = (sum(end <= 2 for end in ends) for ends in (a_ends, b_ends))
-            after[tail] = aligned(a[i:], a_ends[i:], b[j:], b_ends[j:])
-        for part, word in words.items():
-            if part != word and self[word]:
-                groups, links, n_first, n_second = after[part[len(word) :]]
-                known = self[word]
-                self[part] = (f"{known[0]};{groups}", known[1] + links, known[2] + n_first, known[3] + n_second)
-            elif part != word:
-                self[part] = None
-
-    def align(self, texts: list[str | None]) -> list[Aligned]:
+    def _tokens(self, text: str) -> tuple[np.ndarray, ...] | None:
+        """Both tokenizers' ids and where their tokens end, in bytes."""
+        found = self.first.encode(text, add_special_tokens=False)
+        ids = np.array(found.ids, np.int64)
+        if text == " ":  # the second tokenizer puts it before a text itself, but gives no token for it alone
+            their_ids, their_ends = np.array([self.second.piece_to_id(_SPACE)]), np.ones(1, np.int64)
+        else:
+            pieces = self.second.encode(text[1:], return_type="proto").pieces
+            their_ids = np.array([x.id for x in pieces], np.int64)
+            their_ends = np.array([x.end for x in pieces], np.int64) + 1
+        ends = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 1]
+        if not text.isascii():  # characters and bytes differ: look at the tokens' own bytes
+            mine, theirs = [self.first_bytes[i] for i in found.ids], [self.second_bytes[i] for i in their_ids]
+            if not b"".join(mine) == b"".join(theirs) == text.encode():
+                return None
+            ends, their_ends = (np.cumsum([*map(len, x)]) for x in (mine, theirs))
+        return (ids, ends, their_ids, their_ends) if ends[-1] == their_ends[-1] else None
+
+    def _learn(self, parts: list[str]) -> None:
+        """Align parts that may follow one another in a text."""
+        tokens = self._tokens("".join(parts))
+        if tokens is None:
+            if len(parts) == 1:
+                self[parts[0]] = None
+            else:
+                for part in parts:
+                    self._learn([part])
+            return
+        a, a_ends, b, b_ends = tokens
+        cuts = a_ends[b_ends[np.searchsorted(b_ends, a_ends)] == a_ends]  # both are sorted and end alike
+        groups = np.arange(len(cuts))
+        a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
+        a_upto, b_upto = (np.searchsorted(x, groups, "right") for x in (a_group, b_group))
+        b_from = np.concatenate(([0], b_upto))[a_group]  # where the group of each first token begins
+
+        # Every first token meets the second ones of its group.
+        times = b_upto[a_group] - b_from
+        links_upto = np.cumsum(times)
+        place = np.arange(times.sum()) - np.repeat(links_upto - times - b_from, times)
+        links = (np.repeat(a, times) << 32) + b[place]
+
+        # Ids as text, in groups: the first ones, a bar, the second ones, a semicolon.
+        written = np.empty(len(a) + len(b), object)
+        written[np.arange(len(a)) + b_from] = self.written[","][a]
+        written[np.arange(len(b)) + a_upto[b_group]] = self.written[","][b]
+        written[a_upto - 1 + np.concatenate(([0], b_upto[:-1]))] = self.written["|"][a[a_upto - 1]]
+        written[a_upto + b_upto - 1] = self.written[";"][b[b_upto - 1]]
+
+        last = np.searchsorted(cuts, np.cumsum([len(x.encode()) for x in parts]))
+        bounds = [[0, *x[last].tolist()] for x in (a_upto, b_upto, np.append(0, links_upto)[a_upto])]
+        for part, i, i_end, j, j_end, k, k_end in zip(parts, *(y for x in bounds for y in (x, x[1:]))):
+            text = "".join(written[i + j : i_end + j_end].tolist())
+            self[part] = text, links[k:k_end].tobytes(), i_end - i, j_end - j
+
+    def align(self, texts: list[str | None]) -> list[tuple[str, bytes, int, int]]:
         """Each whole text's tokens; none for a text that is null, empty or not what they decode to."""
-        parts = [self.parts(x) if x and _SPACE not in x else [] for x in texts]
-        self.learn({x for found in parts for x in found})
+        texts = [self.parts(x) if x and _SPACE not in x else [] for x in texts]
+        parts = {x for found in texts for x in found}
+        if len(self) + len(parts) > CACHED_PARTS:
+            self.clear()
+        new = [x for x in parts if x not in self]
+        # Other text can follow unless a part ends with white space.
+        inner = [x for x in new if self.apart and not x[-1].isspace()]
+        for some in ([x for x in inner if x.isascii()], [x for x in inner if not x.isascii()]):
+            if some:
+                self._learn(some)
+        for part in set(new).difference(inner):
+            self._learn([part])
         rows = []
-        for found in parts:
+        for found in texts:
             known = [self[x] for x in found]
             if not known or None in known:
-                rows.append(NOTHING)
+                rows.append(("", b"", 0, 0))
                 continue
             groups, links, n_first, n_second = zip(*known)
-            rows.append((";".join(groups), b"".join(links), sum(n_first), sum(n_second)))
+            rows.append(("".join(groups)[:-1], b"".join(links), sum(n_first), sum(n_second)))
         return rows
 
 
@@ -198,7 +200,7 @@ def align_tokens(
     workspace = Workspace(docs.sparkSession, "token-alignment")
 
     def align(frames):
-        for frame in frames:
+        for frame in (x[at : at + TEXTS_AT_ONCE] for x in frames for at in range(0, len(x), TEXTS_AT_ONCE)):
             rows = []
             for groups, links, n_first, n_second in aligner(byte_level_path, pieces_path).align(list(frame["text"])):
                 pairs, times = np.unique(np.frombuffer(links, np.int64), return_counts=True)
