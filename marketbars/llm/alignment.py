@@ -25,7 +25,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from marketbars.llm.stages import stored
+from marketbars.llm.stages import most_frequent, stored
 from marketbars.llm.tokens import BYTE_OF
 from marketbars.session import Workspace
 
@@ -167,20 +167,6 @@ def aligner(byte_level_path: str, pieces_path: str) -> Aligner:
     return Aligner(byte_level_path, pieces_path)
 
 
-def _common(counts: DataFrame, most: int) -> pd.DataFrame:
-    """The pairs in so many documents that at most `most` pairs are in as many, sorted."""
-    size = F.floor(F.log2("documents") * 16)
-    # A few hundred rows: sixteen for each doubling of the number of documents.
-    sizes, least, total = sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True), None, 0
-    for row in sizes:
-        total += row["count"]
-        if total > most:
-            break
-        least = row["size"]
-    rows = counts.where(F.lit(False) if least is None else size >= least)
-    return rows.toPandas().sort_values("pair", ignore_index=True)
-
-
 def align_tokens(
     docs: DataFrame, byte_level_path: str, pieces_path: str, with_groups: bool = True, common_pairs: int = COMMON_PAIRS
 ) -> DataFrame:
@@ -220,7 +206,7 @@ def align_tokens(
     pairs = found.select(F.explode("pairs").alias("pair"))
     counts = stored(pairs.groupBy("pair").agg(F.count("*").alias("documents")), workspace, "pair-counts")
 
-    common = _common(counts, common_pairs)
+    common = most_frequent(counts, "documents", common_pairs).toPandas().sort_values("pair")
     known, documents = common["pair"].to_numpy(np.int64), common["documents"].to_numpy(np.int64)
     # A row for each id of the first vocabulary.
     highest = counts.groupBy(F.shiftright("pair", 32).cast("int").alias("id")).agg(F.max("documents").alias("n")).toPandas()

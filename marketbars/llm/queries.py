@@ -15,6 +15,7 @@ from marketbars.llm.decontaminate import benchmark_hits, contamination
 from marketbars.llm.factors import remove_repeats
 from marketbars.llm.interactions import filter_interactions
 from marketbars.llm.language import detect_languages, learn_languages
+from marketbars.llm.maxent import score_texts
 from marketbars.llm.packing import pack_documents
 from marketbars.llm.quality import judge_quality
 from marketbars.llm.records import read_records, write_records
@@ -153,3 +154,10 @@ def run_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     found = align_tokens(read(spark, data_dir, "documents"), tokenizer_file(), pieces_file(), with_groups=False)
     numbers = ("n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
     return found.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), *numbers)
+
+
+def run_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is, by a language model learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    found = score_texts(read(spark, data_dir, "documents"), training=~held_out)
+    return found.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

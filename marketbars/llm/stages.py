@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketbars.session import Workspace, setting
 
@@ -20,3 +21,16 @@ def stored(df: DataFrame, workspace: Workspace, name: str) -> DataFrame:
     with setting(df.sparkSession, *SHUFFLE_CLEANUP):
         df.write.parquet(workspace.path(name))
     return df.sparkSession.read.schema(df.schema).parquet(workspace.path(name))
+
+
+def most_frequent(counts: DataFrame, column: str, most: int) -> DataFrame:
+    """The rows with the greatest counts (1 or more), `most` at most; rows with about equal counts stay together."""
+    size = F.floor(F.log2(column) * 16)
+    # A few hundred rows: sixteen sizes for each doubling of the count.
+    sizes, least, total = sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True), None, 0
+    for row in sizes:
+        total += row["count"]
+        if total > most:
+            break
+        least = row["size"]
+    return counts.where(F.lit(False) if least is None else size >= least)
