@@ -6,8 +6,9 @@ are its slots. The wrapper is the path to the deepest node that holds all the va
 with the template's texts beside that path. In every page of the template only those are
 left out, so a headline or a section that stands beside the path is kept.
 
-Parts that say what they are by tag, role, class or id (menus, footers, adverts,
-comments, forms...) are left out wherever they stand.
+Parts that say what they are by tag or role (menus, footers, dialogs...) are left out
+wherever they stand. A class or id, a form and a header only hint at it: an element that
+holds the page's article stays, whatever its name.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ CLOSES = {
 SCOPES = frozenset("ul ol menu dl table select article section div body html".split())
 # Elements without reading text.
 UNREAD = frozenset(
-    "head script style noscript template nav footer aside form button select textarea iframe object svg canvas audio video "
+    "head script style noscript template nav footer aside button select textarea iframe object svg canvas audio video "
     "dialog search menu".split()
 )
 UNREAD_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
@@ -59,6 +60,17 @@ UNREAD_NAMES = frozenset(
     "subscribe subscription signup login share sharing social related recommended comment comments commentlist disqus respond "
     "reply replies pagination pager toolbar".split()
 )
+# Of these, the ones that name what readers wrote, which may be longer than the article.
+COMMENT_NAMES = frozenset("comment comments commentlist disqus respond reply replies".split())
+# Words beside them that say nothing about the subject; next to others, as in related-work,
+# the name counts only for an element that consists of links.
+PLAIN_NAMES = frozenset(
+    "area bar block box button buttons card cards container content element footer form global group header holder inner items left "
+    "link links list main message modal module outer page panel posts primary right row secondary section site slot text title top "
+    "unit widget wrap wrapper articles stories thread js".split()
+)
+# has-sidebar and comments-open tell how a page is set, not what an element is.
+SETTINGS = frozenset("has no with without open opened closed enabled disabled allowed".split())
 # A header names the site, unless it belongs to one of these: then it holds the title.
 TITLED = frozenset("article entry post story content".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -77,27 +89,70 @@ class Node:
     tag: str
     label: str = ""  # tag with class and id
     unread: bool = False
+    hint: str = ""  # why it may be unread too
     parts: list[Node | str] = field(default_factory=list)
 
     def nodes(self) -> list[Node]:
         return [x for x in self.parts if isinstance(x, Node)]
 
 
-def _is_unread(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
+def _is_unread(tag: str, attributes: dict[str, str | None]) -> bool:
+    """Whether the tag or its attributes say that an element isn't for reading here."""
     if tag in UNREAD or "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return True
-    if tag == "header" and not in_article:
-        return True
     if (attributes.get("role") or "").lower() in UNREAD_ROLES:
         return True
+    return tag not in ("html", "body", "article", "main") and "display:none" in (attributes.get("style") or "").replace(" ", "").lower()
+
+
+def _hint(tag: str, attributes: dict[str, str | None], in_article: bool) -> str:
+    """How an element hints that it isn't part of the text: `comments`, `name`, `topic` (a name
+    that may also be the text's subject) or not at all."""
+    if tag == "form" or tag == "header" and not in_article:
+        return "name"
     if tag in ("html", "body", "article", "main"):
-        return False
-    if "display:none" in (attributes.get("style") or "").replace(" ", "").lower():
-        return True
-    text = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    # sideBar is read as sidebar too, and adBox as ad and box.
-    names = {*re.split("[^a-z]+", text.lower()), *map(str.lower, _NAME.findall(text))}
-    return not names.isdisjoint(UNREAD_NAMES) or "header" in names and names.isdisjoint(TITLED) and not in_article
+        return ""
+    found = set()
+    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
+        # sideBar is read as sidebar too, and adBox as ad and box.
+        for words in ({*re.split("[^a-z]+", name.lower())} - {""}, {*map(str.lower, _NAME.findall(name))}):
+            if not words.isdisjoint(SETTINGS):
+                break
+            if not words.isdisjoint(UNREAD_NAMES):
+                plain = words <= UNREAD_NAMES | PLAIN_NAMES
+                found.add("topic" if not plain else "name" if words.isdisjoint(COMMENT_NAMES) else "comments")
+            elif "header" in words and words.isdisjoint(TITLED) and not in_article:
+                found.add("name")
+    return next((x for x in ("comments", "name", "topic") if x in found), "")
+
+
+def _settle(nodes: list[tuple[Node, Node]]) -> None:
+    """Decide which elements with a hint are left out, by what they hold.
+
+    `nodes` has every element with its parent, in page order. An element stays if it holds
+    the page's main part, its only article or only headline, or, where no headline or
+    article lies elsewhere, most of the text outside links. With a `topic` hint it also
+    stays unless most of its text is links.
+    """
+    # Of each element: letters, those in links, and how many main parts, articles and headlines.
+    held: dict[int, list[int]] = defaultdict(lambda: [0] * 5)
+    for node, parent in reversed(nodes):
+        mine = held[id(node)]
+        mine[0] += sum(len(x.strip()) for x in node.parts if isinstance(x, str))
+        if node.tag == "a":
+            mine[1] = mine[0]
+        for at, tag in enumerate(("main", "article", "h1"), 2):
+            mine[at] += node.tag == tag
+        if not node.unread:
+            held[id(parent)] = [x + y for x, y in zip(held[id(parent)], mine)]
+    page = held[id(nodes[0][1])] if nodes else []
+    for node, _ in nodes:
+        if not node.hint or node.unread:
+            continue
+        letters, linked, *marks = held[id(node)]
+        is_page = marks[0] > 0 or marks[1] == page[3] == 1 or marks[2] == page[4] == 1
+        is_most = node.hint != "comments" and marks == page[2:] and 2 * (letters - linked) > page[0] - page[1]
+        node.unread = not is_page and not is_most and (node.hint != "topic" or 2 * linked > letters)
 
 
 class _TreeBuilder(HTMLParser):
@@ -107,6 +162,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("")
         self.open = [self.root]
+        self.made: list[tuple[Node, Node]] = []  # every element with its parent
         # Where the open elements of each tag are in `open`, so that no search depends on the depth.
         self.places: dict[str, list[int]] = defaultdict(list)
 
@@ -114,7 +170,7 @@ class _TreeBuilder(HTMLParser):
         self.open[min(len(self.open), MAX_DEPTH) - 1].parts.append(part)
 
     def _in_deep_unread(self) -> bool:
-        return len(self.open) > MAX_DEPTH and self.open[-1].unread
+        return len(self.open) > MAX_DEPTH and bool(self.open[-1].unread or self.open[-1].hint)
 
     def _close(self, tags: set[str], scopes: frozenset[str]) -> None:
         """End the innermost open element of these kinds, with all inside it."""
@@ -135,7 +191,9 @@ class _TreeBuilder(HTMLParser):
             self._close(CLOSES[tag], SCOPES - CLOSES[tag])
         attributes = dict(attrs)
         label = _NUMBER.sub("0", " ".join(x for x in (tag, attributes.get("id"), attributes.get("class")) if x))
-        node = Node(tag, label, _is_unread(tag, attributes, bool(self.places["article"])) or self._in_deep_unread())
+        hint = _hint(tag, attributes, bool(self.places["article"] or self.places["main"]))
+        node = Node(tag, label, _is_unread(tag, attributes) or self._in_deep_unread(), hint)
+        self.made.append((node, self.open[min(len(self.open), MAX_DEPTH) - 1]))
         self._add(node)
         if tag not in VOID:
             self.places[tag].append(len(self.open))
@@ -157,6 +215,7 @@ def parsed(html: str | None) -> Node:
     builder = _TreeBuilder()
     builder.feed(_CUT_TAG.sub("", html or ""))
     builder.close()
+    _settle(builder.made)
     return builder.root
 
 

@@ -79,3 +79,35 @@ def test_very_deep_elements_are_read_like_others():
     assert main_text(deep, []) == "One\nand\nTwo b c"
     assert main_text("<div hidden>" + "<div>" * 250 + "</div>" * 250 + "no text</div>Shown", []) == "Shown"
     assert main_text("<i><div>" + "<b>" * 50_000 + "</i>" * 50_000 + "Text", []) == "Text"
+
+
+def test_names_are_hints_only():
+    # Layouts whose names could be mistaken for those of menus, comments or adverts.
+    text = "<p>The text of the page, which is read.</p>"
+    for layout in (
+        "<div class='content has-sidebar'>{}</div>",
+        "<div id='page' class='site no-sidebar'><div class='entry'>{}</div></div>",
+        "<div class='post comments-open'>{}</div>",
+        "<form id='aspnetForm'><div>{}</div></form>",
+        "<article><section id='related-work'>{}</section></article>",
+        "<article><div class='topic-social'>{}</div></article>",
+        "<div class='banner-free'><main>{}</main></div>",
+        "<div class='menu'><article>{}</article></div>",
+        "<main><header>{}</header></main>",
+        "<div class='navbar-fixed sharing'>{}</div>",
+    ):
+        assert main_text(layout.format(text), []) == "The text of the page, which is read.", layout
+
+
+def test_parts_beside_the_article_go():
+    article = "<div class='post comments-open has-sidebar'><h1>Title</h1><p>Short text.</p>{}</div>"
+    for part in (
+        "<div class='related-posts'><a href='/1'>Another story</a></div>",
+        "<div class='comments'><p>A reader's comment, which is much longer than the text of the page itself.</p></div>",
+        "<div id='comment-list'><div>A reader's comment, which is much longer than the text of the page.</div></div>",
+        "<div class='cookie-notice'>This site keeps cookies, as this notice says in more words than the text has.</div>",
+        "<form>Your address <input></form>",
+        "<div class='sideBar'><a>One</a> and <a>two</a></div>",
+        "<div class='topic-social'><a>Send</a> <a>Print</a></div>",
+    ):
+        assert main_text(article.format(part), []) == "Title\nShort text.", part
