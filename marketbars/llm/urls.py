@@ -55,8 +55,8 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _runs(urls: DataFrame) -> DataFrame:
-    """For every character of a URL's host and path: it and its context, up to `ORDER` characters."""
-    line = F.concat(F.lit(_START), "host", "path", F.lit(_END))
+    """For every character of a URL: it and its context, up to `ORDER` characters."""
+    line = F.concat(F.lit(_START), "url", F.lit(_END))
     place = F.explode(F.sequence(F.lit(2), F.length("line")))
     run = "substring(line, greatest(1, place - {0}), least(place, {0} + 1))".format(ORDER)
     return urls.withColumn("line", line).select("*", place.alias("place")).withColumn("run", F.expr(run))
@@ -119,33 +119,32 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     `rules` maps a host with the start of a path to its verdict. Returns page_id, host,
     path, rule (null if none fits), verdict, and score: the log-likelihood ratio for each
     character, accepted to rejected (null where a rule decides). Equal URLs are judged
-    once. A null URL, or one without `://`, has an empty host and path and is judged by
-    the models like any other. Where rules decide nothing, the models know nothing and
+    once, by all their characters. A null URL is empty; like one without `://`, it has an
+    empty host and path and is judged by the models like any other. Where rules decide nothing, the models know nothing and
     every score is 0, which is accepted.
     """
     workspace = Workspace(pages.sparkSession, "judged-urls")
     host, path = host_and_path(F.col("url"))
-    parsed = pages.where("page_id is not null").select("page_id", host.alias("host"), path.alias("path"))
+    url = F.coalesce("url", F.lit("")).alias("url")
+    parsed = pages.where("page_id is not null").select("page_id", url, host.alias("host"), path.alias("path"))
     decided = F.coalesce(*(F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()), F.lit(None))
     urls = stored(
-        parsed.select("host", "path").distinct()
+        parsed.drop("page_id").distinct()
         .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
         .withColumn("decided", decided)
-        .withColumn("tested", F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 0),
+        .withColumn("tested", F.pmod(F.xxhash64("url"), F.lit(5)) == 0),
         workspace,
         "urls",
     )
     accepted = (F.col("decided") == "allow").alias("accepted")
-    taught = _runs(urls.where("decided is not null and not tested").select("host", "path", accepted))
+    taught = _runs(urls.where("decided is not null and not tested").select("url", accepted))
     # The models judge what no rule decides, and what tests them.
-    open_urls = urls.where("decided is null or tested").select("host", "path", accepted)
-    runs = _runs(open_urls).select("host", "path", "accepted", "run")
-    scored = stored(
-        runs.join(_run_scores(runs, taught), "run").groupBy("host", "path", "accepted").agg(F.avg("score").alias("score")),
-        workspace,
-        "scores",
-    )
+    open_urls = urls.where("decided is null or tested").select("url", accepted)
+    runs = _runs(open_urls).select("url", "accepted", "run")
+    # Stored, so that the join deals both sides out anew and Spark can split a run that very many URLs share.
+    run_scores = stored(_run_scores(runs, taught), workspace, "run-scores")
+    scored = stored(runs.join(run_scores, "run").groupBy("url", "accepted").agg(F.avg("score").alias("score")), workspace, "scores")
     threshold = _threshold(scored.where("accepted is not null"))
     verdict = F.coalesce("decided", F.when(F.col("score") >= threshold, "allow").otherwise("block"))
-    judged = urls.join(scored.where("accepted is null").drop("accepted"), ["host", "path"], "left")
-    return parsed.join(judged, ["host", "path"]).select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
+    judged = urls.join(scored.where("accepted is null").drop("accepted"), "url", "left")
+    return parsed.select("page_id", "url").join(judged, "url").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")

@@ -41,3 +41,14 @@ def test_odd_rows(spark):
     assert [(found[i]["host"], found[i]["path"]) for i in range(5)] == [("", "")] * 4 + [("a.com", "")]
     assert found[4]["rule"] is None and urlsplit("http://a.com").path == ""
     assert verdicts(spark, ["http://a.org/"])[0]["verdict"] == "allow"
+
+
+def test_what_follows_the_path_counts(spark):
+    # Made-up addresses: rules tell good from bad ones by host, and their queries differ too.
+    good = [(i, f"http://www.good.org/page?id={i}&view=article") for i in range(40)]
+    bad = [(i, f"http://www.bad.net/page?id={i}&buy=casino") for i in range(40, 80)]
+    asked = [(90, "http://other.edu/page?id=7&view=article"), (91, "http://other.edu/page?id=7&buy=casino")]
+    pages = spark.createDataFrame(good + bad + asked, "page_id long, url string")
+    found = {r["page_id"]: r for r in judge_urls(pages, {"good.org/": "allow", "bad.net/": "block"}).collect()}
+    assert (found[90]["host"], found[90]["path"]) == (found[91]["host"], found[91]["path"])
+    assert (found[90]["verdict"], found[91]["verdict"]) == ("allow", "block")
