@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -231,7 +232,9 @@ def score_texts(docs: DataFrame, training: Column, common_words: int = COMMON_WO
                 part = slice(at, at + BATCH)
                 logs[part] = np.log10(model.class_shares(rows[part])[np.arange(len(code[part])), mine[part]])
             total = lambda values: np.bincount(text, values, len(frame))
-            rare = [Counter(x for x in found if x not in model.codes) for found in words]
+            is_rare = (code < _FIRST_WORD) & (code != _END)
+            rare = list(compress((x for found in words for x in (*found, END_TOKEN)), is_rare.tolist()))
+            upto = np.cumsum(np.bincount(text[is_rare], minlength=len(frame))).tolist()
             yield pd.DataFrame(
                 {
                     "doc_id": frame["doc_id"].to_numpy(),
@@ -240,15 +243,15 @@ def score_texts(docs: DataFrame, training: Column, common_words: int = COMMON_WO
                     "n_known": total(own[code] > 0).astype(np.int64),
                     "counted": total(np.log10(own[code] + 1)),
                     "classed": total(logs - room[mine]),
-                    "rare": [[{"word": w, "times": n} for w, n in x.items()] for x in rare],
+                    "rare": [rare[at:end] for at, end in zip([0, *upto], upto)],
                 }
             )
 
     columns = "doc_id long, trained boolean, n_tokens long, n_known long, counted double, classed double"
-    scored = texts.mapInPandas(score, f"{columns}, rare array<struct<word: binary, times: int>>")
+    scored = texts.mapInPandas(score, f"{columns}, rare array<binary>")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), workspace, "scored")
-    rare = scored.select("row", F.inline("rare")).join(counts.where("n > 0").select("word", "n"), "word")
-    sums = rare.groupBy("row").agg(F.sum("times").alias("known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("logs"))
+    rare = scored.select("row", F.explode("rare").alias("word")).join(counts.where("n > 0").select("word", "n"), "word")
+    sums = rare.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))
     counted = F.col("counted") + F.coalesce("logs", F.lit(0.0))
     every = float(np.log10(n_tokens + n_words + 1))
     return scored.join(sums, "row", "left").select(
