@@ -18,7 +18,8 @@ def repair_scale(raw: DataFrame, factor: int = 10, divisor: int = 100) -> DataFr
     """
     bars = Window.partitionBy("ticker").orderBy("day_key")
     earlier = F.last("close", ignorenulls=True).over(bars.rowsBetween(Window.unboundedPreceding, -1))
-    later = F.first("close", ignorenulls=True).over(bars.rowsBetween(1, Window.unboundedFollowing))
+    # An offset, unlike a frame that runs to the end, isn't worked out anew for every bar.
+    later = F.expr("lead(close) IGNORE NULLS OVER (PARTITION BY ticker ORDER BY day_key)")
     above = lambda other: F.col("close") > factor * F.col(other)
     off_scale = F.coalesce(
         F.coalesce(above("_earlier"), above("_later")) & F.coalesce(above("_later"), above("_earlier")), F.lit(False)

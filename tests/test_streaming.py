@@ -23,7 +23,7 @@ from marketbars.streaming import (
     upsert_raw_bars,
 )
 from marketbars.streaming.common import create_batch_output, read_batch_outputs
-from marketbars.streaming.refresh import LOGGED, compact_log, merge_into_raw, refresh_batch
+from marketbars.streaming.refresh import LOGGED, compact_log, merge_into_raw, read_log, refresh_batch
 from tests.bars import NAN, day, feed_frame
 
 FEED_ARROW = pa.schema(
@@ -144,6 +144,12 @@ def test_notifications_set_off_the_refresh(spark):
     feed = feed_frame(spark, [r for rows in files.values() for r in rows])
     tables = {k: ws.table(k) for k in ("raw", "refined", "ledger")}
     paths = {k: ws.path(k) for k in ("raw", "refined", "ledger", "log", "errors")}
+    asked = []
+
+    def read_files(wanted):
+        asked.append(wanted)
+        return feed.where(F.col("source_file").isin(wanted))
+
     # Notifications made up for the test: two records in one, a late correction, one again, cut-off text.
     record = '{"s3": {"bucket": {"name": "lake"}, "object": {"key": "%s"}}}'
     keys, t = [*files], dt.datetime(2026, 1, 2, 6, 0)
@@ -153,8 +159,10 @@ def test_notifications_set_off_the_refresh(spark):
     for part in (0, 1):
         rows = [dict(zip(schema.names, (i, t, p))) for i, p in enumerate(payloads) if i % 2 == part]
         pq.write_table(pa.Table.from_pylist(rows, schema=schema), os.path.join(landing, f"events-{part}.parquet"))
-        refresh_from_notifications(spark, landing, feed, tables, paths, ws.path("ckpt")).awaitTermination()
+        refresh_from_notifications(spark, landing, read_files, tables, paths, ws.path("ckpt")).awaitTermination()
     notified = {*keys[:70], "raw/late/fix-1.parquet"}
+    # Each batch asks for its own files only.
+    assert set(asked[0]) | set(asked[1]) == notified and set(asked[0]) & set(asked[1]) <= set(keys[:8])
     expected = refine(load_raw_bars(feed.where(F.col("source_file").isin(notified))))
     assert _rows(spark.table(tables["refined"]).select(*names(REFINED_BARS))) == _rows(expected)
     assert {r["path"] for r in spark.table(tables["ledger"]).collect()} == notified
@@ -225,6 +233,15 @@ def test_day_lost_by_an_interrupted_write_comes_back_whole(spark, refreshed):
     assert _rows(spark.table(tables["raw"]).select(*RAW_COLUMNS)) == _rows(load_raw_bars(everything))
 
 
+def test_only_the_touched_months_of_the_log_are_read(spark, refreshed):
+    _, paths, _, everything = refreshed
+    days = ["20251103", "20251104"]
+    found = read_log(spark, paths["log"], days)
+    assert found.inputFiles() and all("/month=202511/" in x for x in found.inputFiles())
+    assert len(read_batch_outputs(spark, paths["log"], LOGGED).inputFiles()) > len(found.inputFiles())
+    assert {r["day_key"] for r in found.select("day_key").distinct().collect()} == set(days)
+
+
 def test_compacted_log_gives_the_same_table(spark, refreshed):
     tables, paths, _, everything = refreshed
     compacted = paths["log"] + "-compacted"
