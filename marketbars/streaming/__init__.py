@@ -10,13 +10,16 @@ or counted twice.
 from marketbars.streaming.arrivals import new_raw_files, stream_new_files
 from marketbars.streaming.landing import landing_counts, stream_landing_counts
 from marketbars.streaming.refresh import refine_on_arrival, refresh_from_notifications, upsert_raw_bars
+from marketbars.streaming.silence import silent_alerts, stream_silent_symbols
 
 __all__ = [
     "landing_counts",
     "new_raw_files",
     "refine_on_arrival",
     "refresh_from_notifications",
+    "silent_alerts",
     "stream_landing_counts",
     "stream_new_files",
+    "stream_silent_symbols",
     "upsert_raw_bars",
 ]

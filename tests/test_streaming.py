@@ -18,8 +18,10 @@ from marketbars.streaming import (
     new_raw_files,
     refine_on_arrival,
     refresh_from_notifications,
+    silent_alerts,
     stream_landing_counts,
     stream_new_files,
+    stream_silent_symbols,
     upsert_raw_bars,
 )
 from marketbars.streaming.common import create_batch_output, read_batch_outputs
@@ -194,6 +196,24 @@ def test_new_raw_files_reported_once(spark):
     assert spark.read.parquet(ws.path("errors")).count() == 1
 
 
+def test_silent_symbols_are_reported_once_and_again_when_they_return(spark):
+    ws = Workspace(spark, "test-silence")
+    landing, days = _local(ws.path("landing")), [day(i, dt.date(2025, 9, 1)) for i in range(9)]
+    # Made up for the test: GONE3.VS stops after the second day and is back on the ninth.
+    files = {}
+    for i, d in enumerate(days):
+        symbols = ("HERE3.VS", "GONE3.VS") if i in (0, 1, 8) else ("HERE3.VS",)
+        files[f"f{i}"] = [(d, s, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, d + dt.timedelta(hours=30), f"f{i}") for s in symbols]
+    order, landed_at = [f"f{i}" for i in range(9)], [d + dt.timedelta(hours=30) for d in days]
+    for part in (order[:6], order[6:7], order[7:8], order[8:]):
+        _land(landing, files, part)
+        stream_silent_symbols(spark, landing, ws.path("heard"), ws.path("alerts"), ws.path("ckpt")).awaitTermination()
+    alert = ("GONE3.VS", f"{days[1]:%Y%m%d}", landed_at[6])
+    written = {r["batch_id"]: tuple(r)[:4] for r in spark.read.parquet(ws.path("alerts")).collect()}
+    assert written == {1: (*alert, None), 3: (*alert, landed_at[8])}
+    assert [tuple(r) for r in silent_alerts(spark, ws.path("heard")).collect()] == [(*alert, landed_at[8])]
+
+
 @pytest.fixture
 def refreshed(spark):
     """Tables after two batches, and what it takes to run the second one again."""
