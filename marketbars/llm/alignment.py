@@ -30,7 +30,7 @@ from marketbars.llm.tokens import BYTE_OF
 from marketbars.session import Workspace
 
 # Parts of texts kept with their tokens in each Python worker; beyond that it starts afresh.
-CACHED_PARTS = 250_000
+CACHED_PARTS = 600_000
 # Texts aligned at once, which bounds the memory that the tokenizers' results take.
 TEXTS_AT_ONCE = 100
 # Pairs whose numbers of documents every task gets, the most frequent ones; the others are joined.

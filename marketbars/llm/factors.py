@@ -1,19 +1,19 @@
-"""Passages that repeat earlier text, found by factoring documents against the corpus.
+"""Passages that repeat earlier text, found by matching windows of words by anchors.
 
-Relative Lempel-Ziv parsing writes a text as factors copied from a reference. Here the
-reference is everything that comes earlier in the corpus (a smaller doc_id, or an
-earlier place in the same document), and a factor counts once it is `span_words` long.
+Every `span_words` consecutive words are looked up in everything that comes earlier in the
+corpus (a smaller doc_id, or an earlier place in the same document). No text is parsed
+against a whole reference, which would cost the square of the corpus.
 
 The reference is indexed by phrases. Each window of `span_words` words chooses the
 short phrase with the least hash in it as its anchor, so equal windows choose the same
 one, and about one phrase in seven is an anchor. Consecutive windows with one anchor
 form a stretch; a text is a row of stretches. The index is dealt out by anchor, which
-makes every partition a block of the reference, and each stretch meets the one block
-that can hold its source:
+makes every partition a block of the corpus, and each stretch meets the one block that
+can hold its source:
 
 1. stretches whose anchor occurs once in the corpus are new text;
-2. a stretch that occurs earlier as a whole continues a factor;
-3. the others lie at the ends of factors, and their windows are looked up one by one.
+2. a stretch that occurs earlier as a whole is repeated;
+3. the others lie at the ends of repeated passages, and their windows are looked up one by one.
 """
 
 from __future__ import annotations
@@ -191,10 +191,10 @@ def without_spans(text: bytes | None, spans) -> tuple[bytes | None, int, int]:
     return b"".join(kept), len(starts), int(gone.sum())
 
 
-def remove_repeats(docs: DataFrame, span_words: int = SPAN_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, span_words: int = SPAN_WORDS, name: str = "deduplicated") -> DataFrame:
     """Take repeated passages out of all but their first document.
 
-    Returns the columns of `docs` and a column `deduplicated` with the remaining text,
+    Returns the columns of `docs` and a column `name` with the remaining text,
     the number of words before, and the number removed. Nothing else in the text
     changes; a null text stays null.
     """
@@ -208,4 +208,4 @@ def remove_repeats(docs: DataFrame, span_words: int = SPAN_WORDS) -> DataFrame:
     joined = docs.join(found, docs["doc_id"] == found["doc_id"], "left")
     made = cut(docs["text"].cast("binary"), found["spans"])
     result = F.struct(made["text"].cast("string").alias("text"), made["n_words"].alias("n_words"), made["n_removed"].alias("n_removed"))
-    return joined.select(docs["*"], result.alias("deduplicated"))
+    return joined.select(docs["*"], result.alias(name))

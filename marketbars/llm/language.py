@@ -120,8 +120,8 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(counts)
 
 
-def detect_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add a column `language` (lang_pred, score, shares) to `docs`.
+def detect_languages(docs: DataFrame, model: LanguageModel, name: str = "language") -> DataFrame:
+    """Add a column `name` (lang_pred, score, shares) to `docs`, in place of one that they may have.
 
     lang_pred is the strongest language of the mixture and score its share of the
     words; shares maps each language of the chosen set to its share. A text that is
@@ -142,4 +142,4 @@ def detect_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 rows.append((names[top], min(1.0, float(shares[top])), held))
         return pd.DataFrame(rows, columns=["lang_pred", "score", "shares"])
 
-    return docs.withColumn("language", detect(docs["text"]))
+    return docs.withColumn(name, detect(docs["text"]))

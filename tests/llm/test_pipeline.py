@@ -32,8 +32,16 @@ def test_stages_catch_their_cases_and_keep_clean_documents(spark, documents, tmp
 
 def test_odd_rows(spark, odd_docs, tmp_path):
     spark.createDataFrame([(1, "a b")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    docs = odd_docs.withColumn("lang", F.lit("en"))
+    docs = odd_docs.withColumns({"lang": F.lit("en"), "language": F.lit("taken"), "deduplicated": F.lit("taken")})
     for _, stage in STAGES[:-1]:
         rows = stage(spark, docs, str(tmp_path)).collect()
         assert {r["doc_id"] for r in rows} >= {None, 3, 7}
+        assert {(r["language"], r["deduplicated"]) for r in rows} == {("taken", "taken")}
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_missing_languages_are_filled_in(spark, documents):
+    texts = ["the cat and the dog in the house"] * 5 + ["der Hund und die Katze in dem Haus"] * 5
+    lang = F.when(F.col("doc_id") % 5 > 0, F.when(F.col("doc_id") < 5, "en").otherwise("de"))
+    found = STAGES[0][1](spark, documents(texts).withColumn("lang", lang), "")
+    assert [r["lang"] for r in found.orderBy("doc_id").collect()] == ["en"] * 5 + ["de"] * 5
