@@ -26,10 +26,17 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
 
 
+def _unused(docs: DataFrame) -> str:
+    """A name that no column has."""
+    return "made_" + "_".join(docs.columns)
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents with a language; those without any letter go."""
-    found = detect_languages(docs, learn_languages(docs))
-    return found.where(F.col("language.lang_pred") != UNDETERMINED).select(docs.columns)
+    """Keep documents with a language, and fill it in where `lang` is null; those without any letter go."""
+    made = _unused(docs)
+    predicted = F.col(f"{made}.lang_pred")
+    found = detect_languages(docs, learn_languages(docs), made).where(predicted != UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", predicted)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,10 +47,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take passages that repeat earlier ones out of the texts; every document stays."""
-    cleaned = remove_repeats(docs)
-    changed = F.col("deduplicated.n_removed") > 0
-    text = F.when(changed, F.col("deduplicated.text")).otherwise(F.col("text"))
-    length = F.when(changed, F.length("deduplicated.text").cast("long")).otherwise(F.col("n_chars"))
+    made = _unused(docs)
+    cleaned = remove_repeats(docs, name=made)
+    changed = F.col(f"{made}.n_removed") > 0
+    text = F.when(changed, F.col(f"{made}.text")).otherwise(F.col("text"))
+    length = F.when(changed, F.length(f"{made}.text").cast("long")).otherwise(F.col("n_chars"))
     return cleaned.withColumns({"text": text, "n_chars": length}).select(docs.columns)
 
 
