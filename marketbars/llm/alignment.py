@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
@@ -139,10 +140,10 @@ class Aligner(dict):
     def align(self, texts: list[str | None]) -> list[tuple[str, bytes, int, int]]:
         """Each whole text's tokens; none for a text that is null, empty or not what they decode to."""
         texts = [self.parts(x) if x and _SPACE not in x else [] for x in texts]
-        parts = {x for found in texts for x in found}
+        parts = set().union(*texts)
         if len(self) + len(parts) > CACHED_PARTS:
             self.clear()
-        new = [x for x in parts if x not in self]
+        new = list(filterfalse(self.__contains__, parts))
         # Other text can follow unless a part ends with white space.
         inner = [x for x in new if self.apart and not x[-1].isspace()]
         for some in ([x for x in inner if x.isascii()], [x for x in inner if not x.isascii()]):
@@ -152,7 +153,7 @@ class Aligner(dict):
             self._learn([part])
         rows = []
         for found in texts:
-            known = [self[x] for x in found]
+            known = list(map(self.__getitem__, found))
             if not known or None in known:
                 rows.append(("", b"", 0, 0))
                 continue
