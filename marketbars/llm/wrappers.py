@@ -18,6 +18,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -45,6 +46,8 @@ CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "tr": {"tr", "td", "th"},
     "td": {"td", "th"}, "th": {"td", "th"}, "tbody": {"thead", "tbody", "tr", "td", "th"}, "body": {"head"},
 }
+# Elements that mark where a page's text is, by their place in what `_settle` counts.
+MARKS = {"main": 2, "article": 3, "h1": 4}
 # What an end of the kinds above must not reach beyond.
 SCOPES = frozenset("ul ol menu dl table select article section div body html".split())
 # Elements without reading text.
@@ -105,15 +108,16 @@ def _is_unread(tag: str, attributes: dict[str, str | None]) -> bool:
     return tag not in ("html", "body", "article", "main") and "display:none" in (attributes.get("style") or "").replace(" ", "").lower()
 
 
-def _hint(tag: str, attributes: dict[str, str | None], in_article: bool) -> str:
-    """How an element hints that it isn't part of the text: `comments`, `name`, `topic` (a name
+@lru_cache(maxsize=50_000)
+def _hint(tag: str, names: str, in_article: bool) -> str:
+    """How an element, by its tag and the names in class and id, hints that it isn't part of the text: `comments`, `name`, `topic` (a name
     that may also be the text's subject) or not at all."""
     if tag == "form" or tag == "header" and not in_article:
         return "name"
     if tag in ("html", "body", "article", "main"):
         return ""
     found = set()
-    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
+    for name in names.split():
         # sideBar is read as sidebar too, and adBox as ad and box.
         for words in ({*re.split("[^a-z]+", name.lower())} - {""}, {*map(str.lower, _NAME.findall(name))}):
             if not words.isdisjoint(SETTINGS):
@@ -137,14 +141,19 @@ def _settle(nodes: list[tuple[Node, Node]]) -> None:
     # Of each element: letters, those in links, and how many main parts, articles and headlines.
     held: dict[int, list[int]] = defaultdict(lambda: [0] * 5)
     for node, parent in reversed(nodes):
-        mine = held[id(node)]
-        mine[0] += sum(len(x.strip()) for x in node.parts if isinstance(x, str))
+        if node.unread:
+            continue
+        mine, outer = held[id(node)], held[id(parent)]
+        for part in node.parts:
+            if isinstance(part, str):
+                mine[0] += len(part.strip())
         if node.tag == "a":
             mine[1] = mine[0]
-        for at, tag in enumerate(("main", "article", "h1"), 2):
-            mine[at] += node.tag == tag
-        if not node.unread:
-            held[id(parent)] = [x + y for x, y in zip(held[id(parent)], mine)]
+        elif node.tag in MARKS:
+            mine[MARKS[node.tag]] += 1
+        for at, n in enumerate(mine):
+            if n:
+                outer[at] += n
     page = held[id(nodes[0][1])] if nodes else []
     for node, _ in nodes:
         if not node.hint or node.unread:
@@ -191,7 +200,8 @@ class _TreeBuilder(HTMLParser):
             self._close(CLOSES[tag], SCOPES - CLOSES[tag])
         attributes = dict(attrs)
         label = _NUMBER.sub("0", " ".join(x for x in (tag, attributes.get("id"), attributes.get("class")) if x))
-        hint = _hint(tag, attributes, bool(self.places["article"] or self.places["main"]))
+        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+        hint = _hint(tag, names, bool(self.places["article"] or self.places["main"]))
         node = Node(tag, label, _is_unread(tag, attributes) or self._in_deep_unread(), hint)
         self.made.append((node, self.open[min(len(self.open), MAX_DEPTH) - 1]))
         self._add(node)
