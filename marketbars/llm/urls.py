@@ -67,14 +67,19 @@ def _tails(run: str, shortest: int) -> Column:
     return F.expr(f"transform(sequence(length({run}), {shortest}, -1), n -> right({run}, n))")
 
 
-def _run_scores(runs: DataFrame, taught: DataFrame) -> DataFrame:
-    """(run, score): log-likelihood ratio, accepted to rejected, of a run's last character."""
+def _run_scores(runs: DataFrame, taught: DataFrame, workspace: Workspace) -> DataFrame:
+    """(run, score): log-likelihood ratio, accepted to rejected, of a run's last character.
+
+    Counts are stored before runs meet them, so that Spark can split a part that very many runs share.
+    """
     sides = [F.sum(F.col("n") * (F.col("accepted") == side).cast("int")).alias(name) for side, name in ((True, "a"), (False, "r"))]
     whole = taught.groupBy("run", "accepted").agg(F.count("*").alias("n"))
     counts = whole.select("accepted", "n", F.explode(_tails("run", 1)).alias("part")).groupBy("part").agg(*sides)
+    counts = stored(counts, workspace, "counts")
     # A context's count is that of all runs with a character after it.
     context = F.expr("transform(sequence(length(run) - 1, 0, -1), n -> substring(run, length(run) - n, n))")
     contexts = whole.select("accepted", "n", F.explode(context).alias("part")).groupBy("part").agg(*sides)
+    contexts = stored(contexts, workspace, "contexts")
     wanted = runs.select("run").distinct()
     ends = wanted.select("run", F.explode(_tails("run", 1)).alias("part")).join(counts, "part", "left")
     before = wanted.select("run", F.explode(context).alias("part")).join(contexts, "part", "left")
@@ -142,7 +147,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     open_urls = urls.where("decided is null or tested").select("url", accepted)
     runs = _runs(open_urls).select("url", "accepted", "run")
     # Stored, so that the join deals both sides out anew and Spark can split a run that very many URLs share.
-    run_scores = stored(_run_scores(runs, taught), workspace, "run-scores")
+    run_scores = stored(_run_scores(runs, taught, workspace), workspace, "run-scores")
     scored = stored(runs.join(run_scores, "run").groupBy("url", "accepted").agg(F.avg("score").alias("score")), workspace, "scores")
     threshold = _threshold(scored.where("accepted is not null"))
     verdict = F.coalesce("decided", F.when(F.col("score") >= threshold, "allow").otherwise("block"))
