@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,27 +22,27 @@ def clean_feed(feed: DataFrame) -> DataFrame:
     return feed.transform(cast_measures).transform(drop_empty_bars).withColumn("day_key", day_key("date"))
 
 
-def _latest_per_day(rows: DataFrame, order: tuple[str, ...]) -> DataFrame:
+def _latest_per_day(rows: DataFrame, order: tuple[str, ...], keep: Sequence[str] = ()) -> DataFrame:
     """One row per (ticker, calendar day), greatest in `order`, with its day key.
 
     Grouped on the date value (a fixed-width key, cheap to hash and sort); the
     `yyyyMMdd` text is formatted once per bar, after the reduction.
     """
     cols = [c for c in RAW_COLUMNS if c != "day_key"]
-    keyed = rows.select(*cols, *order, day_of("date").alias("_day"))
+    keyed = rows.select(*cols, *keep, *order, day_of("date").alias("_day"))
     best = latest_version(keyed, keys=("ticker", "_day"), order=order)
-    return best.withColumn("day_key", F.date_format("_day", "yyyyMMdd")).select(*RAW_COLUMNS)
+    return best.withColumn("day_key", F.date_format("_day", "yyyyMMdd")).select(*RAW_COLUMNS, *keep)
 
 
-def load_raw_bars(feed: DataFrame) -> DataFrame:
-    """Raw bars from landed vendor rows.
+def load_raw_bars(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw bars from landed vendor rows, with the further vendor columns in `keep`.
 
     Per (ticker, day_key) the row with the greatest `fetched_at`, then the
     greatest `source_file`, wins. Tickers are kept exactly as delivered, and no
     plausibility rule is applied here (see the quality reports for those).
     """
     cleaned = feed.transform(cast_measures).transform(drop_empty_bars)
-    return _latest_per_day(cleaned, ("fetched_at", "source_file"))
+    return _latest_per_day(cleaned, ("fetched_at", "source_file"), keep)
 
 
 def grid_bars(wide: DataFrame, universe: DataFrame, sessions: int | None = 1) -> DataFrame:

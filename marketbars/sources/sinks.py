@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from marketbars.session import setting
+from marketbars.session import Workspace, setting
 
 # Upper bound on rows per output file; a very large partition is split into
 # several files of this size instead of one huge file.
@@ -60,3 +60,9 @@ def write_refined(df: DataFrame, path: str, partition_by: Sequence[str] = ("day_
     replaces only the symbols written: see `plans.storage.store_refined_bars`.
     """
     write_partitioned(df, path, partition_by, mode)
+
+
+def stored(df: DataFrame, ws: Workspace, name: str) -> DataFrame:
+    """Write an intermediate table to the run's folder and read it back, so that later steps don't repeat its work."""
+    df.write.parquet(ws.path(name))
+    return df.sparkSession.read.schema(df.schema).parquet(ws.path(name))
