@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
-from itertools import compress
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
@@ -38,6 +38,8 @@ BATCH, RATE = 512, 0.5
 # Texts read at once, and distinct words that a task counts before it passes them on.
 TEXTS_AT_ONCE, COUNTED_WORDS = 200, 500_000
 
+_ONES = np.ones(CLASSES, np.float32)
+
 # Codes of what isn't a word: before a text, and its end. Word endings follow.
 _START, _END, _ENDINGS = 0, 1, 2
 _FIRST_WORD = _ENDINGS + (1 << 16)
@@ -67,40 +69,57 @@ class Model:
     def read(self, texts: list[str | None]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray, np.ndarray]:
         """The texts' words; and for all their tokens in a row: text, code and the features' rows."""
         words = [(text or "").encode().lower().split() for text in texts]
-        code = self.codes.__getitem__
-        line = np.fromiter((x for found in words for x in (_START, _START, _START, *map(code, found), _END)), np.int64)
-        sizes = np.array([len(x) + 4 for x in words])
-        text, place = np.repeat(np.arange(len(texts)), sizes), np.arange(len(line))
-        tokens = np.flatnonzero(place - np.repeat(np.cumsum(sizes) - sizes, sizes) > 2)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        # Three starts, the words and an end for each text.
+        ends = np.cumsum(sizes + 4) - 1
+        is_token = np.ones(ends[-1] + 1, bool)
+        is_token[((ends - sizes)[:, None] - (1, 2, 3)).ravel()] = False
+        is_word = is_token.copy()
+        is_word[ends] = False
+        line = np.where(is_token, _END, _START)
+        line[is_word] = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum())
+        tokens, text = np.flatnonzero(is_token), np.repeat(np.arange(len(texts)), sizes + 1)
         one, two, three = (line[tokens - back].astype(np.uint64) + np.uint64(1) for back in (1, 2, 3))
         rows = [one * _HASHES[0], one * _HASHES[0] ^ two * _HASHES[1], two * _HASHES[2], three * _HASHES[3]]
         rows = np.stack([(x ^ (x >> np.uint64(29))) * _HASHES[1] >> np.uint64(48) for x in rows], axis=1)
-        return words, text[tokens], line[tokens], rows.astype(np.uint16)
+        return words, text, line[tokens], rows.astype(np.uint16)
 
     def class_shares(self, rows: np.ndarray) -> np.ndarray:
         """Every class's probability for tokens with these features."""
-        found = self.prior + self.weights[rows[:, 0]]
+        found = self.weights.take(rows[:, 0], axis=0)
+        found += self.prior
         for column in range(1, rows.shape[1]):
-            found += self.weights[rows[:, column]]
-        found -= found.max(axis=1, keepdims=True)
+            found += self.weights.take(rows[:, column], axis=0)
+        # The exponentials stay in range with one maximum for all tokens, unless they lie far apart.
+        top = found.max()
+        found -= top if top - found.min() < 60 else found.max(axis=1, keepdims=True)
         np.exp(found, out=found)
-        return found / found.sum(axis=1, keepdims=True)
+        found /= (found @ _ONES)[:, None]
+        return found
 
     def learn(self, code: np.ndarray, rows: np.ndarray, squares: np.ndarray, updates: np.ndarray) -> None:
         """Move the weights along the gradient of the tokens' log-likelihood."""
         for at in range(0, len(code), BATCH):
             batch = rows[at : at + BATCH]
-            slope = -self.class_shares(batch)
+            slope = self.class_shares(batch)
+            np.negative(slope, out=slope)
             slope[np.arange(len(batch)), self.class_of[code[at : at + BATCH]]] += 1
             used = batch.ravel()
             order = np.argsort(used, kind="stable")
-            used = used[order]
+            used, token = used[order], order // batch.shape[1]
             first = np.flatnonzero(np.concatenate(([True], used[1:] != used[:-1])))
-            total = np.add.reduceat(slope[order // batch.shape[1]], first, axis=0)
-            used = used[first]
-            squares[used] += (total**2).sum(axis=1)
-            updates[used] += np.diff(np.append(first, len(order)))
-            self.weights[used] += RATE * total / np.sqrt(squares[used] + 1)[:, None]
+            times = np.diff(np.append(first, len(order)))
+            total, used = slope.take(token[first], axis=0), used[first]
+            # Most features stand once in a batch; only the others need a sum.
+            several = times > 1
+            if several.any():
+                repeats = times[several]
+                total[several] = np.add.reduceat(slope.take(token[np.repeat(several, times)], axis=0), np.cumsum(repeats) - repeats, axis=0)
+            squares[used] += (total * total) @ _ONES
+            updates[used] += times
+            total *= (RATE / np.sqrt(squares[used] + 1))[:, None]
+            total += self.weights.take(used, axis=0)
+            self.weights[used] = total
 
 
 def count_words(docs: DataFrame, training: Column) -> DataFrame:
@@ -110,20 +129,21 @@ def count_words(docs: DataFrame, training: Column) -> DataFrame:
     """
 
     def count(frames):
-        seen, learned = Counter(), Counter()
+        learned, others = Counter(), Counter()
 
         def counted():
-            yield pd.DataFrame({"word": [*seen], "n": [learned[x] for x in seen], "total": [*seen.values()]})
+            for found, share in ((learned, 1), (others, 0)):
+                total = np.fromiter(found.values(), np.int64, len(found))
+                yield pd.DataFrame({"word": [*found], "n": total * share, "total": total})
+                found.clear()
 
         for frame in frames:
             for text, trains in zip(frame["text"], frame["trains"]):
-                words = [*(text or "").encode().lower().split(), END_TOKEN]
-                seen.update(words)
-                if trains:
-                    learned.update(words)
-                if len(seen) > COUNTED_WORDS:
+                found = learned if trains else others
+                found.update((text or "").encode().lower().split())
+                found[END_TOKEN] += 1
+                if len(learned) + len(others) > COUNTED_WORDS:
                     yield from counted()
-                    seen, learned = Counter(), Counter()
         yield from counted()
 
     rows = docs.select("text", training.alias("trains")).mapInPandas(count, "word binary, n long, total long")
@@ -225,6 +245,7 @@ def score_texts(docs: DataFrame, training: Column, common_words: int = COMMON_WO
 
     def score(frames):
         model, room, own = shared.value
+        is_known, logs_of = own > 0, np.log10(own + 1)
         for frame in (x[at : at + TEXTS_AT_ONCE] for x in frames for at in range(0, len(x), TEXTS_AT_ONCE)):
             words, text, code, rows = model.read(list(frame["text"]))
             mine, logs = model.class_of[code], np.empty(len(code))
@@ -233,15 +254,15 @@ def score_texts(docs: DataFrame, training: Column, common_words: int = COMMON_WO
                 logs[part] = np.log10(model.class_shares(rows[part])[np.arange(len(code[part])), mine[part]])
             total = lambda values: np.bincount(text, values, len(frame))
             is_rare = (code < _FIRST_WORD) & (code != _END)
-            rare = list(compress((x for found in words for x in (*found, END_TOKEN)), is_rare.tolist()))
+            rare = list(compress(chain.from_iterable(words), is_rare[code != _END].tolist()))
             upto = np.cumsum(np.bincount(text[is_rare], minlength=len(frame))).tolist()
             yield pd.DataFrame(
                 {
                     "doc_id": frame["doc_id"].to_numpy(),
                     "trained": frame["trained"].to_numpy(),
                     "n_tokens": np.bincount(text, minlength=len(frame)),
-                    "n_known": total(own[code] > 0).astype(np.int64),
-                    "counted": total(np.log10(own[code] + 1)),
+                    "n_known": total(is_known[code]).astype(np.int64),
+                    "counted": total(logs_of[code]),
                     "classed": total(logs - room[mine]),
                     "rare": [rare[at:end] for at, end in zip([0, *upto], upto)],
                 }
