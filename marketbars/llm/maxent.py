@@ -48,15 +48,11 @@ END_TOKEN = b"\n"
 _HASHES = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93], np.uint64)
 
 
-def _ending(word: bytes) -> int:
-    return _ENDINGS + int.from_bytes(word[-2:])
-
-
 class Codes(dict):
     """Common words by number; other words have the number of their ending."""
 
     def __missing__(self, word: bytes) -> int:
-        return _ending(word)
+        return _ENDINGS + int.from_bytes(word[-2:])
 
 
 @dataclass
@@ -84,8 +80,8 @@ class Model:
         rows = np.stack([(x ^ (x >> np.uint64(29))) * _HASHES[1] >> np.uint64(48) for x in rows], axis=1)
         return words, text, line[tokens], rows.astype(np.uint16)
 
-    def class_shares(self, rows: np.ndarray) -> np.ndarray:
-        """Every class's probability for tokens with these features."""
+    def _strengths(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For tokens with these features, every class's strength and the sum of them all."""
         found = self.weights.take(rows[:, 0], axis=0)
         found += self.prior
         for column in range(1, rows.shape[1]):
@@ -94,9 +90,19 @@ class Model:
         top = found.max()
         found -= top if top - found.min() < 60 else found.max(axis=1, keepdims=True)
         np.exp(found, out=found)
-        found /= (found @ _ONES)[:, None]
+        return found, found @ _ONES
+
+    def class_shares(self, rows: np.ndarray) -> np.ndarray:
+        """Every class's probability for tokens with these features."""
+        found, total = self._strengths(rows)
+        found /= total[:, None]
         return found
 
+    def share_of(self, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The probability of one class for each token."""
+        found, total = self._strengths(rows)
+        return found[np.arange(len(found)), classes] / total
+
     def learn(self, code: np.ndarray, rows: np.ndarray, squares: np.ndarray, updates: np.ndarray) -> None:
         """Move the weights along the gradient of the tokens' log-likelihood."""
         for at in range(0, len(code), BATCH):
@@ -251,7 +257,8 @@ def score_texts(docs: DataFrame, training: Column, common_words: int = COMMON_WO
             mine, logs = model.class_of[code], np.empty(len(code))
             for at in range(0, len(code), BATCH):
                 part = slice(at, at + BATCH)
-                logs[part] = np.log10(model.class_shares(rows[part])[np.arange(len(code[part])), mine[part]])
+                logs[part] = model.share_of(rows[part], mine[part])
+            np.log10(logs, out=logs)
             total = lambda values: np.bincount(text, values, len(frame))
             is_rare = (code < _FIRST_WORD) & (code != _END)
             rare = list(compress(chain.from_iterable(words), is_rare[code != _END].tolist()))
