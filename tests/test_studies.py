@@ -124,3 +124,9 @@ def test_withdrawn_deliveries(spark):
         assert stand()[1][2] == pytest.approx(10)
     assert first_day() == untouched
     assert read_table(spark, raw_name).count() == 5
+
+
+def test_breakout_study_runs_over_the_whole_feed(spark, data_root):
+    trades = studies.run_breakout_study(spark, f"{data_root}/sf0.001")
+    assert trades.count() == trades.select("symbol", "signal_day").distinct().count() > 0
+    assert trades.where("entry_day <= signal_day or exit_day <= entry_day").isEmpty()
