@@ -13,6 +13,7 @@ decode to give the ends.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import re
 from functools import lru_cache
@@ -30,7 +31,7 @@ from marketbars.llm.stages import most_frequent, stored
 from marketbars.llm.tokens import BYTE_OF
 from marketbars.session import Workspace
 
-# Parts of texts kept with their tokens in each Python worker; beyond that it starts afresh.
+# Parts of texts kept with their tokens in each Python worker, half of them used lately.
 CACHED_PARTS = 600_000
 # Texts aligned at once, which bounds the memory that the tokenizers' results take.
 TEXTS_AT_ONCE = 100
@@ -42,6 +43,8 @@ _SPACE = "▁"
 # A text may be cut before a space that follows other text.
 _CUT = re.compile(r"(?<=\S)(?= )")
 _WIDE_SPACE = re.compile(r"\s ")
+# Signs that often end a word.
+_MARKS = ".,;:!?"
 
 
 class Aligner(dict):
@@ -54,6 +57,7 @@ class Aligner(dict):
 
     def __init__(self, byte_level_path: str, pieces_path: str):
         super().__init__()
+        self.older: dict = {}  # parts not used since there was last no room
         self.first = Tokenizer.from_file(byte_level_path)
         self.first.encode_special_tokens = True
         self.second = SentencePieceProcessor(model_file=pieces_path)
@@ -73,6 +77,8 @@ class Aligner(dict):
             and self.first.normalizer is None
             and not any(_SPACE in x.lstrip(_SPACE) for x in pieces)
         )
+        # Nor from a letter to a mark after it.
+        self.marks_apart = self.apart and not any(a.isalpha() and b in _MARKS for x in pieces for a, b in zip(x, x[1:]))
 
     def parts(self, text: str) -> list[str]:
         """The text with a space before it, in parts that can be aligned apart."""
@@ -137,13 +143,8 @@ class Aligner(dict):
             text = "".join(written[i + j : i_end + j_end].tolist())
             self[part] = text, links[k:k_end].tobytes(), i_end - i, j_end - j
 
-    def align(self, texts: list[str | None]) -> list[tuple[str, bytes, int, int]]:
-        """Each whole text's tokens; none for a text that is null, empty or not what they decode to."""
-        texts = [self.parts(x) if x and _SPACE not in x else [] for x in texts]
-        parts = set().union(*texts)
-        if len(self) + len(parts) > CACHED_PARTS:
-            self.clear()
-        new = list(filterfalse(self.__contains__, parts))
+    def _learn_all(self, new: list[str]) -> None:
+        """Align parts that aren't known, in any order."""
         # Other text can follow unless a part ends with white space.
         inner = [x for x in new if self.apart and not x[-1].isspace()]
         for some in ([x for x in inner if x.isascii()], [x for x in inner if not x.isascii()]):
@@ -151,6 +152,29 @@ class Aligner(dict):
                 self._learn(some)
         for part in set(new).difference(inner):
             self._learn([part])
+
+    def _make_known(self, parts: set[str]) -> None:
+        """Have the tokens of all these parts at hand."""
+        if len(self) + len(parts) > CACHED_PARTS // 2:
+            self.older = dict(self)
+            self.clear()
+        new = list(filterfalse(self.__contains__, parts))
+        self.update((x, self.older[x]) for x in new if x in self.older)
+        new = list(filterfalse(self.__contains__, new))
+        # A word with marks after it has the tokens of both.
+        marked = {x: x.rstrip(_MARKS) for x in new if self.marks_apart and x[-1] in _MARKS}
+        marked = {x: word for x, word in marked.items() if word[-1:].isalpha()}
+        for mark in filterfalse(self.__contains__, {x[len(word) :] for x, word in marked.items()}):
+            self._learn([" a", mark])
+        self._learn_all(list(filterfalse(self.__contains__, {marked.get(x, x) for x in new})))
+        for part, word in marked.items():
+            both = self[word], self[part[len(word) :]]
+            self[part] = None if None in both else tuple(a + b for a, b in zip(*both))
+
+    def align(self, texts: list[str | None]) -> list[tuple[str, bytes, int, int]]:
+        """Each whole text's tokens; none for a text that is null, empty or not what they decode to."""
+        texts = [self.parts(x) if x and _SPACE not in x else [] for x in texts]
+        self._make_known(set().union(*texts))
         rows = []
         for found in texts:
             known = list(map(self.__getitem__, found))
@@ -165,6 +189,7 @@ class Aligner(dict):
 @lru_cache(maxsize=1)
 def aligner(byte_level_path: str, pieces_path: str) -> Aligner:
     """The worker's aligner for two tokenizer files, kept between tasks."""
+    gc.set_threshold(200_000)  # it makes very many small objects, none of them in cycles
     return Aligner(byte_level_path, pieces_path)
 
 
