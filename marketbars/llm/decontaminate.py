@@ -11,16 +11,20 @@ located by walking back to the nearest sampled suffix, and merged into spans.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from functools import reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.llm.stages import stored
+from marketbars.session import Workspace
+
 WINDOW_WORDS = 13
 # Bytes of benchmark text searched in one pass, and so the size of what is broadcast.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 # Indexed words at which a shard is searched and the next one begins.
 SHARD_WORDS = 1_000_000
 # Every so many text positions, a suffix keeps its position.
@@ -187,33 +191,58 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
         yield block
 
 
-SEARCHED = "doc_id long, text binary, n_words long, spans array<struct<start:int,end:int>>, items array<string>"
+SPANS = "array<struct<start:int,end:int>>"
 
 
-def _searched(docs: DataFrame, phrases) -> DataFrame:
-    """Add the occurrences of one block's phrases to those found so far."""
+def _searched(texts: DataFrame, phrases) -> DataFrame:
+    """The occurrences of one block's phrases in every text (row, doc_id, text)."""
 
-    def shard(frame: pd.DataFrame, texts: list[np.ndarray]) -> pd.DataFrame:
-        frame = frame.assign(n_words=[len(x) for x in texts])
-        for text, (spans, items) in phrases.value.search(texts).items():
-            before = [(x["start"], x["end"]) for x in frame.at[text, "spans"]]
-            frame.at[text, "spans"] = [{"start": a, "end": b} for a, b in merged(before + spans)]
-            frame.at[text, "items"] = sorted(items.union(frame.at[text, "items"]))
-        return frame
+    def shard(frame: pd.DataFrame, numbers: list[np.ndarray]) -> pd.DataFrame:
+        found = phrases.value.search(numbers)
+        hits = [found.get(at, ([], ())) for at in range(len(numbers))]
+        return pd.DataFrame(
+            {
+                "row": frame["row"].to_numpy(),
+                "doc_id": frame["doc_id"].to_numpy(),
+                "n_words": [*map(len, numbers)],
+                "spans": [[{"start": a, "end": b} for a, b in spans] for spans, _ in hits],
+                "items": [sorted(items) for _, items in hits],
+            }
+        )
 
     def search(frames):
         number = phrases.value.numbers.get
         for frame in frames:
-            texts, begun, size = [], 0, 0
+            found, begun, size = [], 0, 0
             for at, text in enumerate(frame["text"]):
                 words = words_of(text)
-                texts.append(np.fromiter(map(number, words, repeat(0)), np.int64, len(words)))
+                found.append(np.fromiter(map(number, words, repeat(0)), np.int64, len(words)))
                 size += len(words)
                 if size >= SHARD_WORDS or at == len(frame) - 1:
-                    yield shard(frame.iloc[begun : at + 1].reset_index(drop=True), texts)
-                    texts, begun, size = [], at + 1, 0
+                    yield shard(frame.iloc[begun : at + 1], found)
+                    found, begun, size = [], at + 1, 0
+
+    return texts.mapInPandas(search, f"row long, doc_id long, n_words long, spans {SPANS}, items array<string>")
+
+
+def _searched_in_passes(texts: DataFrame, blocks: Iterator[list[tuple[str, bytes]]], window: int) -> DataFrame:
+    """Search for one block at a time; each pass stores what it finds and lets go of its phrases."""
+    workspace = Workspace(texts.sparkSession, "benchmark-hits")
+    texts, passes = stored(texts, workspace, "texts"), []
+    for number, block in enumerate(blocks):
+        phrases = texts.sparkSession.sparkContext.broadcast(Phrases(block, window))
+        found = _searched(texts, phrases)
+        # The first pass has a row for every text, the others for those with hits.
+        passes.append(stored(found if number == 0 else found.where("size(items) > 0"), workspace, f"pass-{number}"))
+        phrases.destroy()
+
+    @F.pandas_udf(SPANS)
+    def joined(spans: pd.Series) -> pd.Series:
+        return pd.Series([[{"start": a, "end": b} for a, b in merged([(x["start"], x["end"]) for x in some])] for some in spans])
 
-    return docs.mapInPandas(search, SEARCHED)
+    together = lambda column: F.flatten(F.collect_list(column)).alias(column)
+    found = reduce(DataFrame.unionByName, passes).groupBy("row", "doc_id", "n_words").agg(together("spans"), together("items"))
+    return found.withColumns({"spans": joined("spans"), "items": F.array_sort(F.array_distinct("items"))})
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -225,21 +254,21 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = WI
     the end left out) and items (sorted item_ids as text). Null and empty texts have no
     words; an empty benchmark finds nothing; items without an id or text are skipped.
 
-    The benchmark is searched in blocks of `BLOCK_BYTES`, one pass over the documents
-    each, so it may be of any size.
+    A benchmark of more than `BLOCK_BYTES` is searched in blocks, one pass over the
+    documents each, so that memory holds the phrases of a single block.
     """
-    context = docs.sparkSession.sparkContext
-    found = docs.where("doc_id is not null").select(
+    texts = docs.where("doc_id is not null").select(
+        F.monotonically_increasing_id().alias("row"),
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("text").cast("binary").alias("text"),
-        F.lit(0).cast("long").alias("n_words"),
-        F.array().cast("array<struct<start:int,end:int>>").alias("spans"),
-        F.array().cast("array<string>").alias("items"),
     )
-    blocks = [context.broadcast(Phrases(x, window_words)) for x in _blocks(benchmark)]
-    for block in blocks or [context.broadcast(Phrases([], window_words))]:
-        found = _searched(found, block)
-    return found.drop("text")
+    blocks = _blocks(benchmark)
+    first, second = next(blocks, []), next(blocks, None)
+    if second is None:
+        found = _searched(texts, docs.sparkSession.sparkContext.broadcast(Phrases(first, window_words)))
+    else:
+        found = _searched_in_passes(texts, chain([first, second], blocks), window_words)
+    return found.drop("row")
 
 
 def contamination(hits: DataFrame, one_in: int = 20) -> DataFrame:

@@ -1,9 +1,10 @@
 import random
 import re
+import weakref
 
 import numpy as np
 
-from marketbars.llm.decontaminate import FMIndex, benchmark_hits, contamination, merged
+from marketbars.llm.decontaminate import FMIndex, Phrases, benchmark_hits, contamination, merged
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -56,8 +57,17 @@ def test_blocks_give_the_same_as_one_pass(spark, documents, monkeypatch):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     docs = documents([f"so {items[i][1]} and {items[(i + 1) % 5][1]}" for i in range(5)])
     whole = sorted(map(str, benchmark_hits(docs, benchmark).collect()))
+    made, alive, begin = [], [], Phrases.__init__
+
+    def counted(self, *args):
+        begin(self, *args)
+        made.append(weakref.ref(self))
+        alive.append(sum(x() is not None for x in made))
+
     monkeypatch.setattr("marketbars.llm.decontaminate.BLOCK_BYTES", 60)
+    monkeypatch.setattr(Phrases, "__init__", counted)
     assert sorted(map(str, benchmark_hits(docs, benchmark).collect())) == whole
+    assert alive == [1] * 3  # one block's phrases at a time
 
 
 def test_odd_rows(spark, odd_docs):
