@@ -1,6 +1,7 @@
 """Reports on a few bars whose results are worked out by hand. All symbols and values are made up."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -174,3 +175,10 @@ def test_current_bar_is_the_latest_that_is_not_empty(spark):
 def test_unpivoted_frames_keep_empty_cells(spark):
     wide = spark.createDataFrame([(1, day(0, MONDAY), 1.5, NAN)], "run_id long, date timestamp_ntz, close__a_vs double, close__b_vs double")
     assert {r["ticker"] for r in unpivot_quotes(wide).collect()} == {"A.VS", "B.VS"}
+
+
+def test_quality_report_takes_more_tasks_for_more_rows(spark):
+    few, many = (quality.quality_rule_counts(feed(spark), rows_per_task=n) for n in (4, 1))
+    tasks = [int(re.search(r"hashpartitioning\(ticker.*?, (\d+)\)", x._jdf.queryExecution().executedPlan().toString())[1]) for x in (few, many)]
+    assert tasks == [feed(spark).count() // n + 1 for n in (4, 1)]
+    assert rows(few) == rows(many)
