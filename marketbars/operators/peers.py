@@ -1,9 +1,11 @@
 """For each symbol and year, the symbol whose daily changes moved most closely with its own.
 
-Symbols are divided into blocks, and a task compares two blocks by a few matrix products
-over the days of the year. Only each symbol's best partner leaves a task. The comparison
-is complete: among series without common movement the closest one stands out so little
-that hashing similar series together would miss it.
+Symbols are divided into a few blocks, and a task compares two blocks, some symbols of each
+at a time, by matrix products over the days of the year. Only each symbol's best partner
+leaves a task. A series is sent once for each block, so what is sent grows with the number
+of symbols, not with its square. The comparison is complete: among series without common
+movement the closest one stands out so little that hashing similar series together would
+miss it.
 """
 
 from __future__ import annotations
@@ -16,8 +18,12 @@ from pyspark.sql import functions as F
 from marketbars.session import Workspace
 from marketbars.sources.sinks import stored
 
-# Symbols in a block, about: a task holds a few matrices of this size squared.
-BLOCK = 1000
+# Blocks of a year's symbols; there are more only if a block would hold more than LARGEST.
+BLOCKS = 8
+# Symbols in a block at most, about: a task holds the series of two blocks, 2 KB for each symbol.
+LARGEST = 40_000
+# Symbols compared at once: a task holds a few matrices of this size squared.
+TILE = 1000
 _DAYS = 366
 # A variance below this share of the mean square is rounding: the values are all equal.
 _ROUNDING = 1e-10
@@ -62,18 +68,27 @@ def _best(found: np.ndarray, rows: pd.DataFrame, mine, others: pd.DataFrame, the
     return best[np.isfinite(found.max(axis=1))]
 
 
-def _compared(frame: pd.DataFrame, least_days: int) -> pd.DataFrame:
+def _compared(frame: pd.DataFrame, least_days: int, tile: int) -> pd.DataFrame:
     """Best partners between the two blocks of a frame, or within its only one."""
     blocks = [x for _, x in frame.groupby("block")]
-    mine, theirs = _matrices(blocks[0]), _matrices(blocks[-1])
-    found = _correlations(*mine, *theirs, least_days)
-    if len(blocks) == 1:
-        np.fill_diagonal(found, -np.inf)
-        return _best(found, blocks[0], mine, blocks[0], mine)
-    return pd.concat([_best(found, blocks[0], mine, blocks[1], theirs), _best(found.T, blocks[1], theirs, blocks[0], mine)])
-
-
-def closest_peers(refined: DataFrame, ws: Workspace, least_days: int = 120, block: int = BLOCK) -> DataFrame:
+    rows, others, best = blocks[0], blocks[-1], []
+    for i in range(0, len(rows), tile):
+        some, mine = rows[i : i + tile], _matrices(rows[i : i + tile])
+        for j in range(0 if len(blocks) > 1 else i, len(others), tile):
+            within = len(blocks) == 1 and i == j
+            more, theirs = (some, mine) if within else (others[j : j + tile], _matrices(others[j : j + tile]))
+            found = _correlations(*mine, *theirs, least_days)
+            if within:
+                np.fill_diagonal(found, -np.inf)
+            else:
+                best.append(_best(found.T, more, theirs, some, mine))
+            best.append(_best(found, some, mine, more, theirs))
+        # One partner for each symbol is kept, however many others it is compared with.
+        best = [pd.concat(best).sort_values(["correlation", "peer"]).drop_duplicates("symbol", keep="last")]
+    return best[0]
+
+
+def closest_peers(refined: DataFrame, ws: Workspace, least_days: int = 120, block: int = LARGEST, tile: int = TILE) -> DataFrame:
     """Per symbol and year: peer, n_days (common days) and correlation of the daily changes.
 
     Symbols are comparable with changes on `least_days` common days on which neither's are
@@ -81,17 +96,17 @@ def closest_peers(refined: DataFrame, ws: Workspace, least_days: int = 120, bloc
     """
     date = F.to_date("day_key", "yyyyMMdd")
     changes = refined.where("pct_change_1 is not null").select(
-        "symbol", F.year(date).alias("year"), F.struct((F.dayofyear(date) - 1).alias("day"), F.col("pct_change_1").alias("change")).alias("_day")
+        "symbol", F.year(date).alias("year"), F.struct((F.dayofyear(date) - 1).cast("short").alias("day"), F.col("pct_change_1").alias("change")).alias("_day")
     )
     series = changes.groupBy("symbol", "year").agg(F.collect_list("_day").alias("_days")).where(F.size("_days") >= least_days)
     series = stored(series.select("symbol", "year", F.col("_days.day").alias("days"), F.col("_days.change").alias("changes")), ws, "series")
     largest = series.groupBy("year").count().agg(F.max("count")).first()[0] or 0
-    blocks = -(-largest // block) or 1
+    blocks = max(BLOCKS, -(-largest // block))
     own, other = F.col("block"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     copies = series.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int")).withColumn("_other", other)
     pair = copies.withColumns({"_low": F.least(own, "_other"), "_high": F.greatest(own, "_other")}).drop("_other")
     found = pair.groupBy("year", "_low", "_high").applyInPandas(
-        lambda frame: _compared(frame, least_days), "symbol string, year int, peer string, n_days long, correlation double"
+        lambda frame: _compared(frame, least_days, tile), "symbol string, year int, peer string, n_days long, correlation double"
     )
     best = F.max(F.struct("correlation", "peer", "n_days")).alias("_best")
     return found.groupBy("symbol", "year").agg(best).select("symbol", "year", "_best.peer", "_best.n_days", "_best.correlation")

@@ -130,3 +130,12 @@ def test_breakout_study_runs_over_the_whole_feed(spark, data_root):
     trades = studies.run_breakout_study(spark, f"{data_root}/sf0.001")
     assert trades.count() == trades.select("symbol", "signal_day").distinct().count() > 0
     assert trades.where("entry_day <= signal_day or exit_day <= entry_day").isEmpty()
+
+
+def test_peers_compared_a_few_at_a_time_are_the_same(spark):
+    moves = np.random.default_rng(6).normal(size=(40, 10))
+    rows = [(f"S{s:02}", key(i), float(x)) for s, all_moves in enumerate(moves) for i, x in enumerate(all_moves)]
+    refined = spark.createDataFrame(rows, "symbol string, day_key string, pct_change_1 double")
+    found = closest_peers(refined, Workspace(spark, "test"), least_days=5, tile=2).collect()
+    correlation = np.corrcoef(moves) - 2 * np.eye(40)
+    assert {r["symbol"]: r["peer"] for r in found} == {f"S{s:02}": f"S{p:02}" for s, p in enumerate(correlation.argmax(axis=1))}
