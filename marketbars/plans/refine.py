@@ -73,8 +73,8 @@ def refine_since(
 
 def affected_until(raw: DataFrame, touched: DataFrame) -> str | None:
     """Last day whose refined rows can change when the (ticker, day_key) bars in
-    `touched` are inserted or revised: each such bar moves the next LOOKBACK_BARS
-    bars of its symbol. None means "through the newest day".
+    `touched` are inserted, revised or removed: each such bar moves the next LOOKBACK_BARS
+    bars of its symbol, or as many as there are. None means "through the newest day".
 
     Reads only the touched symbols' bars after their last touched day.
     """
@@ -86,10 +86,8 @@ def affected_until(raw: DataFrame, touched: DataFrame) -> str | None:
         .withColumn("_n", F.row_number().over(Window.partitionBy("ticker").orderBy("day_key")))
         .where(F.col("_n") <= LOOKBACK_BARS)
         .groupBy("ticker")
-        .agg(F.count(F.lit(1)).alias("_later"), F.max("day_key").alias("_until"))
+        .agg(F.max("day_key").alias("_until"))
     )
-    bound = last.join(later, "ticker", "left").agg(
-        F.count_if(F.coalesce(F.col("_later"), F.lit(0)) < LOOKBACK_BARS).alias("_open"),
-        F.max("_until").alias("_until"),
-    ).first()
-    return None if bound["_open"] > 0 else bound["_until"]
+    until = last.join(later, "ticker", "left").agg(F.max(F.coalesce("_until", "_last"))).first()[0]
+    newest = raw.agg(F.max("day_key")).first()[0]
+    return None if until is None or newest is None or until >= newest else until

@@ -36,11 +36,11 @@ LEDGER_JOB = "refine_bars"
 LEDGER_RUN = "manual-0001"
 
 
-def store_raw_bars(spark: SparkSession, raw: DataFrame, ws: Workspace, mode: str = "replace") -> str:
+def store_raw_bars(spark: SparkSession, raw: DataFrame, ws: Workspace, mode: str = "replace", gather: bool = True) -> str:
     """Write raw bars, declare the table if absent, and expose new day partitions."""
     name, path = ws.table("raw_bars"), ws.path("raw_bars")
     register_raw(spark, name, path)
-    write_raw(raw, path, mode=mode)
+    write_raw(raw, path, mode=mode, gather=gather)
     recover_partitions(spark, name)
     return name
 

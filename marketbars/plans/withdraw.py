@@ -18,8 +18,10 @@ from marketbars.sources.sinks import stored, write_partitioned
 
 def _changed(before: DataFrame, after: DataFrame, *keys: str) -> DataFrame:
     """Keys of the rows that only one of two tables holds."""
-    after = after.select(*before.columns)
-    return before.subtract(after).union(after.subtract(before)).select(*keys).distinct()
+    columns = before.columns
+    both = before.withColumn("_side", F.lit(0)).union(after.select(*columns).withColumn("_side", F.lit(1)))
+    one_side = both.groupBy(*columns).agg(F.min("_side").alias("_least"), F.max("_side").alias("_most")).where("_least = _most")
+    return one_side.select(*keys).distinct()
 
 
 def _replace_days(ws: Workspace, name: str, rows: DataFrame, days: Sequence[str]) -> None:

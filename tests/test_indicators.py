@@ -86,6 +86,9 @@ def test_refine_window_and_affected_days(spark):
     full = refine(raw)
     want = sorted(tuple(r) for r in full.where((F.col("day_key") >= keys[20]) & (F.col("day_key") <= until)).collect())
     assert sorted(tuple(r) for r in refine_since(raw, keys[20], until=until).collect()) == want
+    # A symbol that ends before the others changes up to its last bar only.
+    ended = spark.createDataFrame([("SHRT3.VS", keys[10])], "ticker string, day_key string")
+    assert affected_until(raw, ended) == keys[29]
     # A touched symbol with fewer than 60 later bars leaves the window open.
     late = spark.createDataFrame([("DENS3.VS", keys[190])], "ticker string, day_key string")
     assert affected_until(raw, late) is None
