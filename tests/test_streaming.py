@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from marketbars.plans.ingest import RAW_COLUMNS, load_raw_bars
+from marketbars.plans.ingest import RAW_COLUMNS, clean_feed, load_raw_bars
 from marketbars.plans.refine import refine
 from marketbars.schema import REFINED_BARS, names
 from marketbars.session import Workspace
@@ -25,7 +25,7 @@ from marketbars.streaming import (
     upsert_raw_bars,
 )
 from marketbars.streaming.common import create_batch_output, read_batch_outputs
-from marketbars.streaming.refresh import LOGGED, compact_log, merge_into_raw, read_log, refresh_batch
+from marketbars.streaming.refresh import LOGGED, compact_log, current_bars, merge_into_raw, read_log, refresh_batch
 from tests.bars import NAN, day, feed_frame
 
 FEED_ARROW = pa.schema(
@@ -109,6 +109,13 @@ def test_refine_on_arrival_equals_batch_over_any_order_and_restarts(spark):
     assert spark.table(tables["ledger"]).count() == len(files)
 
 
+def test_current_bars_move_once(spark):
+    rows = [r for rows in _files().values() for r in rows]
+    found = current_bars(clean_feed(feed_frame(spark, rows)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(day_key" in plan
+
+
 def test_upsert_matches_raw_load(spark):
     ws = Workspace(spark, "test-upsert")
     files = _files()
