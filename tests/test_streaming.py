@@ -24,7 +24,7 @@ from marketbars.streaming import (
     stream_silent_symbols,
     upsert_raw_bars,
 )
-from marketbars.streaming import silence
+from marketbars.streaming import refresh, silence
 from marketbars.streaming.common import create_batch_output, read_batch_outputs
 from marketbars.streaming.refresh import LOGGED, compact_log, current_bars, merge_into_raw, read_log, refresh_batch
 from tests.bars import NAN, day, feed_frame
@@ -130,6 +130,26 @@ def test_upsert_matches_raw_load(spark):
     assert _rows(spark.table(ws.table("raw")).select(*RAW_COLUMNS)) == _rows(load_raw_bars(everything))
 
 
+def test_touched_days_are_written_once_however_many_batches_land(spark, monkeypatch):
+    ws = Workspace(spark, "test-once")
+    files, landing = _files(), _local(ws.path("landing"))
+    tables = {k: ws.table(k) for k in ("raw", "refined", "ledger")}
+    paths = {k: ws.path(k) for k in ("raw", "refined", "ledger", "log")}
+    written = []
+
+    def counted(name):
+        write = getattr(refresh, name)
+        monkeypatch.setattr(refresh, name, lambda *a, **k: (written.append(name), write(*a, **k)))
+
+    counted("write_raw")
+    counted("write_refined")
+    for part in ([*files][:30], [*files][30:]):
+        _land(landing, files, part)
+        refine_on_arrival(spark, landing, tables, paths, ws.path("ckpt"), max_files_per_trigger=10).awaitTermination()
+    assert spark.table(tables["ledger"]).select("run_id").distinct().count() == 3 + 7
+    assert written == ["write_raw", "write_refined"] * 2
+
+
 def test_landing_counts(spark):
     ws = Workspace(spark, "test-landing")
     files = _files()
