@@ -6,6 +6,7 @@ import shutil
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from marketbars.plans.ingest import RAW_COLUMNS, clean_feed, load_raw_bars
@@ -150,6 +151,25 @@ def test_touched_days_are_written_once_however_many_batches_land(spark, monkeypa
     assert written == ["write_raw", "write_refined"] * 2
 
 
+def test_a_refresh_that_failed_is_made_up_for_by_the_next_run(spark, monkeypatch):
+    ws = Workspace(spark, "test-made-up-for")
+    files, landing = _files(), _local(ws.path("landing"))
+    _land(landing, files, files)
+    where = (ws.path("log"), ws.table("raw"), ws.path("raw"), ws.path("ckpt"))
+
+    def stopped(*args, **kwargs):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(refresh, "write_raw", stopped)
+        with pytest.raises(StreamingQueryException):
+            upsert_raw_bars(spark, landing, *where).awaitTermination()
+    assert spark.table(ws.table("raw")).count() == 0
+    upsert_raw_bars(spark, landing, *where).awaitTermination()
+    everything = feed_frame(spark, [r for rows in files.values() for r in rows])
+    assert _rows(spark.table(ws.table("raw")).select(*RAW_COLUMNS)) == _rows(load_raw_bars(everything))
+
+
 def test_landing_counts(spark):
     ws = Workspace(spark, "test-landing")
     files = _files()
