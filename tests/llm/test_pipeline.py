@@ -45,3 +45,15 @@ def test_missing_languages_are_filled_in(spark, documents):
     lang = F.when(F.col("doc_id") % 5 > 0, F.when(F.col("doc_id") < 5, "en").otherwise("de"))
     found = STAGES[0][1](spark, documents(texts).withColumn("lang", lang), "")
     assert [r["lang"] for r in found.orderBy("doc_id").collect()] == ["en"] * 5 + ["de"] * 5
+
+
+def test_texts_reach_python_in_small_batches(spark, documents, tmp_path, monkeypatch):
+    documents(["word " * 4000] * 1500).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def sizes(spark, docs, data_dir):
+        measure = lambda frames: (frame[["text"]].map(len).sum().to_frame("size") for frame in frames)
+        return docs.mapInPandas(measure, "size long")
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [("sizes", sizes)])
+    found = [r["size"] for r in run(spark, str(tmp_path)).collect()]
+    assert sum(found) == 1500 * 20_000 and max(found) < 5_000_000
