@@ -142,4 +142,6 @@ def detect_languages(docs: DataFrame, model: LanguageModel, name: str = "languag
                 rows.append((names[top], min(1.0, float(shares[top])), held))
         return pd.DataFrame(rows, columns=["lang_pred", "score", "shares"])
 
-    return docs.withColumn(name, detect(docs["text"]))
+    # Spark would run a deterministic function twice for each text when rows are filtered by its
+    # result, in two Python workers for each task.
+    return docs.withColumn(name, detect.asNondeterministic()(docs["text"]))

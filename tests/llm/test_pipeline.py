@@ -47,6 +47,11 @@ def test_missing_languages_are_filled_in(spark, documents):
     assert [r["lang"] for r in found.orderBy("doc_id").collect()] == ["en"] * 5 + ["de"] * 5
 
 
+def test_each_text_is_examined_once_for_its_language(spark, documents, capsys):
+    STAGES[0][1](spark, documents(["the cat and the dog"]), "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_texts_reach_python_in_small_batches(spark, documents, tmp_path, monkeypatch):
     documents(["word " * 4000] * 1500).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
 
