breakout_study: sort signals and bars together once

Symptom: breakout_study wrote about ten times its input to shuffles; matching signals with later bars alone took three passes over all bars.
Evidence: over 0.08 GB, 34 MB moved bars by day to join the market level, 90 MB by symbol to find each exit, and 95 MB by symbol again to find each entry.
Fix: the market level, one row a day, is broadcast; signals and bars are then dealt out by symbol once, and one window finds both the entry and the exit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1605 -> 1654 s, shuffle 8.96 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 29 -> 50 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 9148 -> 7555 s, shuffle 55.57 -> 37.19 GB, spill 0.00 -> 0.00 GB, read 11.90 -> 11.89 GB, longest task 29 -> 48 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1809 -> 1464 s, shuffle 8.96 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 31 -> 44 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions import pct_change
-from marketbars.operators.indicators import symbol_window
 
 
 def breakout_trades(known: DataFrame, refined: DataFrame, wait_days: int = 4, hold_bars: int = 30) -> DataFrame:
@@ -22,17 +21,19 @@ def breakout_trades(known: DataFrame, refined: DataFrame, wait_days: int = 4, ho
         "symbol", F.date_add(date, wait_days).alias("date"), F.col("day_key").alias("signal_day")
     )
     market = refined.groupBy("day_key").agg(F.avg("pct_change_1").alias("_change"))
-    # One row for each market day, so a single task can multiply them up.
+    # One row for each market day, so a single task can multiply them up, and every task can hold them.
     level = F.product(1 + F.coalesce("_change", F.lit(0.0)) / 100).over(Window.orderBy("day_key"))
-    closes = refined.where("close_price is not null").join(market.select("day_key", level.alias("level")), "day_key")
+    levels = F.broadcast(market.select("day_key", level.alias("level")))
     point = F.struct(F.col("day_key").alias("day"), F.col("close_price").alias("close"), "level")
-    trade = F.struct(point.alias("entry"), F.lead(point, hold_bars).over(symbol_window()).alias("exit"))
-    bars = closes.select("symbol", date.alias("date"), trade.alias("trade"))
-    # From the latest day back, each signal meets the trade of the bar that follows it.
-    backwards = Window.partitionBy("symbol").orderBy(F.desc("date"), F.col("trade").isNotNull())
-    following = F.last("trade", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
-    met = signals.unionByName(bars, allowMissingColumns=True).withColumn("trade", following).where("signal_day is not null")
-    return met.select("symbol", "signal_day", "trade.entry", "trade.exit").select(
+    bars = refined.where("close_price is not null").join(levels, "day_key").select("symbol", date.alias("date"), point.alias("bar"))
+    # Signals and bars are sorted together once. A signal stands behind the bars of its date and has none itself.
+    bar_after = lambda k: F.expr(
+        f"lead(bar, {k}) IGNORE NULLS OVER (PARTITION BY symbol ORDER BY date, signal_day IS NOT NULL)"
+    )
+    met = signals.unionByName(bars, allowMissingColumns=True).select(
+        "symbol", "signal_day", bar_after(1).alias("entry"), bar_after(1 + hold_bars).alias("exit")
+    )
+    return met.where("signal_day is not null").select(
         "symbol",
         "signal_day",
         F.col("entry.day").alias("entry_day"),

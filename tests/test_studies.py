@@ -100,6 +100,32 @@ def test_trades_at_new_highs(spark):
     assert [tuple(r) for r in trades_by_year(breakout_trades(known, bars)).collect()] == [(2026, 0, None, None)]
 
 
+def test_trades_sort_each_symbol_once(spark):
+    bars = refine(raw_frame(spark, raw_rows("A", [10.0] * 40))).localCheckpoint()
+    plan = breakout_trades(bars, bars)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(symbol") == 1
+
+
+def test_trades_across_gaps_and_missing_values(spark):
+    # Bars made up for the test: days without a bar or a close, and bars without a symbol.
+    rng = np.random.default_rng(7)
+    rows = [
+        (symbol, key(i), None if rng.random() < 0.2 else float(rng.integers(1, 9)), float(rng.normal()))
+        for symbol in ("A", "B", None) for i in range(80) if rng.random() < 0.8
+    ]
+    bars = spark.createDataFrame(rows, "symbol string, day_key string, close_price double, pct_change_1 double")
+    known = bars.selectExpr("*", "close_price as max_close_30", "pct_change_1 as pct_change_30")
+    expected = set()
+    for symbol, signal_day, close, _ in rows:
+        if close is not None:
+            known_by = f"{dt.datetime.strptime(signal_day, '%Y%m%d') + dt.timedelta(days=4):%Y%m%d}"
+            later = sorted((d, c) for s, d, c, _ in rows if s == symbol and d > known_by and c is not None)
+            entry, left = (later[k] if k < len(later) else (None, None) for k in (0, 5))
+            expected.add((symbol, signal_day, *entry, *left))
+    found = breakout_trades(known, bars, hold_bars=5).drop("return_pct", "market_pct").collect()
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
 def test_withdrawn_deliveries(spark):
     fetched = lambda i: day(i) + dt.timedelta(hours=20)
     rows = [feed_row("A", day(i), 10.0 + i, fetched(i), f"f{i}") for i in range(5)]
