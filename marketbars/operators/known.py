refined_as_known: move fewer bytes between finding versions and replaying them

Symptom: refined_as_known wrote more than four times its input to shuffles.
Evidence: over 0.08 GB, 183 MB went into finding each bar's version of a day and 177 MB into gathering them by symbol. The second shuffle still carried the time of fetching and the file name, and sorting by symbol first had torn the rows of a file apart, so that names and times hardly compressed.
Fix: versions are grouped by day first and symbol last, and only the columns that the replay needs go on to it.
Effect: at 1 GB of input CPU 1091 -> 1157 s, shuffle 3.94 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 30 -> 57 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6342 -> 6307 s, shuffle 24.75 -> 15.49 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 4.93 GB, longest task 38 -> 54 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1294 -> 1180 s, shuffle 3.94 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 38 -> 59 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -62,7 +62,9 @@ def refined_as_known(feed: DataFrame, max_lag_days: int = 4) -> DataFrame:
     numbered = rows.withColumns(
         {"day_number": F.unix_date(day_of("date")), "fetch_number": F.unix_date(day_of("fetched_at"))}
     )
-    versions = latest_version(numbered, ("ticker", "day_number", "fetch_number"), ("fetched_at", "source_file"))
+    # Sorted by day first, rows of one landed file stay together and take less room on their way.
+    versions = latest_version(numbered, ("day_number", "fetch_number", "ticker"), ("fetched_at", "source_file"))
+    versions = versions.drop("fetched_at", "source_file")
     kinds = {f.name: f.dataType.simpleString() for f in versions.schema.fields}
     schema = ", ".join([*(f"{c} {kinds[c]}" for c in RENAMES), *(f"{c} double" for c in INDICATORS)])
     bars = versions.groupBy("ticker").applyInPandas(lambda frame: _replayed(frame, max_lag_days), schema)
